@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.config import CELL_KEY, MAX_OHM, MIN_OHM, REST_MA, THRESHOLD_MA
+from cellpulse.config import CELL_KEY, MAX_OHM, MIN_OHM, REST_MA, THRESHOLD_MA, materialize
 from cellpulse.functions.physics import dcir_parts
 from cellpulse.operators.quantiles import exact_percentiles
-from cellpulse.operators.sequence import with_previous
+from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous
 
 EDGE_COLUMNS = ["oem", "cell_id", "cycle_id", "source_file", "line_no", "ts",
                 "prev_current_ma", "prev_voltage_mv", "current_ma", "voltage_mv"]
@@ -22,9 +22,7 @@ def detect_transitions(
     The predecessor is taken over all of the cell's samples before any
     filtering, across cycle and step boundaries, with no limit on the gap.
     """
-    base = tel.filter(F.col("cell_id").isNotNull()).select(
-        "oem", "cell_id", "cycle_id", "source_file", "line_no", "ts", "current_ma", "voltage_mv"
-    )
+    base = tel.filter(F.col("cell_id").isNotNull()).select(*ORDER_COLUMNS)
     seq = with_previous(base, ["current_ma", "voltage_mv"])
     edges = seq.filter(
         (F.col("current_ma") < -threshold_ma) & (F.abs(F.col("prev_current_ma")) < rest_ma)
@@ -65,8 +63,12 @@ def valid_edges(tel: DataFrame, rest_ma: float = REST_MA, threshold_ma: float =
 
 
 def cell_metrics(tel: DataFrame, **params) -> DataFrame:
-    """Per-cell capacity and median resistance; cells lacking either drop out."""
+    """Per-cell capacity and median resistance; cells lacking either drop out.
+
+    The valid edges (about one per cycle) are written once below the
+    checkpoint root, since the exact median reads them three times.
+    """
     threshold = params.get("threshold_ma", THRESHOLD_MA)
     cap = cell_capacity(tel, threshold)
-    dcir = cell_dcir(valid_edges(tel, **params)).drop("n_edges")
+    dcir = cell_dcir(materialize(valid_edges(tel, **params), "valid_edges")).drop("n_edges")
     return cap.join(dcir, CELL_KEY, "inner").select(*CELL_KEY, "capacity_mah", "dcir_ohm")

@@ -22,14 +22,25 @@ NULL_TS_LINES_PER_BUCKET = 1_000_000
 BUCKET = ["_b_null", "_b_time", "_b_file", "_b_line"]
 
 
+# Rows that share time, file and line are put in order by these columns
+# (nulls first), so every operator sees the same order.
+TIEBREAK = ["record_id", "cycle_id", "current_ma", "voltage_mv"]
+ORDER_COLUMNS = ["oem", "cell_id", "ts", "source_file", "line_no", *TIEBREAK]
+
+
 def _order() -> list[Column]:
     """Sample order within a cell: time ascending with null times last, then file position."""
-    return [F.col("ts").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc()]
+    return [F.col("ts").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc(),
+            *[F.col(c).asc_nulls_first() for c in TIEBREAK]]
 
 
 def _order_key() -> Column:
-    """The within-bucket sort key as a struct (ts is all-null or all-set in a bucket)."""
-    return F.struct(F.col("ts"), F.col("source_file"), F.col("line_no"))
+    """The within-bucket sort key as a struct (ts is all-null or all-set in a bucket).
+
+    Struct comparison puts null fields first, as the tie-break order does.
+    """
+    return F.struct(F.col("ts"), F.col("source_file"), F.col("line_no"),
+                    *[F.col(c) for c in TIEBREAK])
 
 
 def _epoch_seconds(ts: Column) -> Column:
@@ -88,7 +99,8 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
 
     Adds ``{prefix}{c}`` for each column, ``_has_prev`` (false for a cell's
     first sample), ``sample_no`` (1-based position in the cell) and the
-    bucket columns. Rows must have a non-null ``cell_id``.
+    bucket columns. Rows must have a non-null ``cell_id`` and the columns
+    of ``ORDER_COLUMNS``.
     """
     b = with_buckets(tel, **bucket_args)
     w = _local()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.config import SAMPLE_N, SAMPLE_SEED, THRESHOLD_MA
 from cellpulse.functions.physics import calc_power_w, energy_proxy_mwh, is_discharge, state_of
-from cellpulse.operators.sequence import with_previous, with_run_sums
+from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous, with_run_sums
 
 SAMPLE_KEY = ["oem", "source_file", "line_no"]
 
@@ -53,17 +53,13 @@ def _cells(tel: DataFrame) -> DataFrame:
 
 def order_samples(tel: DataFrame) -> DataFrame:
     """Number each cell's samples in time order (null times last, then file order)."""
-    seq = with_previous(_cells(tel).select("oem", "cell_id", "source_file", "line_no", "ts"), [])
+    seq = with_previous(_cells(tel).select(*ORDER_COLUMNS), [])
     return seq.select("oem", "cell_id", "source_file", "line_no", "ts", "sample_no")
 
 
 def previous_sample(tel: DataFrame) -> DataFrame:
     """Current and voltage of the same cell's preceding sample (null for the first)."""
-    seq = with_previous(
-        _cells(tel).select("oem", "cell_id", "source_file", "line_no", "ts", "current_ma",
-                           "voltage_mv"),
-        ["current_ma", "voltage_mv"],
-    )
+    seq = with_previous(_cells(tel).select(*ORDER_COLUMNS), ["current_ma", "voltage_mv"])
     return seq.select("oem", "cell_id", "source_file", "line_no", "prev_current_ma",
                       "prev_voltage_mv")
 
@@ -74,9 +70,7 @@ def _dt_hours(prev_ts, ts):
 
 def time_delta_hours(tel: DataFrame) -> DataFrame:
     """Hours since the cell's preceding sample; 0 for the first or a missing time."""
-    seq = with_previous(
-        _cells(tel).select("oem", "cell_id", "source_file", "line_no", "ts"), ["ts"]
-    )
+    seq = with_previous(_cells(tel).select(*ORDER_COLUMNS), ["ts"])
     return seq.select("oem", "cell_id", "source_file", "line_no",
                       _dt_hours(F.col("prev_ts"), F.col("ts")).alias("dt_h"))
 
@@ -89,7 +83,7 @@ def integrate_energy(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> Data
     ``1000 * calc_power_w * dt_h`` belongs to the sample that ends it.
     """
     base = _cells(tel).select(
-        "oem", "cell_id", "source_file", "line_no", "ts", "cycle_id",
+        *ORDER_COLUMNS,
         state_of(F.col("current_ma"), threshold_ma).alias("state"),
         calc_power_w(F.col("voltage_mv"), F.col("current_ma")).alias("calc_power_w"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.config import DEFAULT_OEM, FOLDS, scratch_path
+from cellpulse.config import DEFAULT_OEM, FOLDS, materialize, scratch_path
 from cellpulse.functions.parsing import parse_day_first_ts
 from cellpulse.operators import health as H
 from cellpulse.operators import model as M
@@ -120,7 +120,7 @@ def filter_valid_dcir(spark, d):
 
 
 def cell_dcir(spark, d):
-    return R.cell_dcir(R.valid_edges(_tel(spark, d)))
+    return R.cell_dcir(materialize(R.valid_edges(_tel(spark, d)), "valid_edges"))
 
 
 def cell_capacity(spark, d):
@@ -131,24 +131,29 @@ def cell_metrics(spark, d):
     return R.cell_metrics(_tel(spark, d))
 
 
+def _cells(spark, d):
+    """Cell metrics written once, since the reports read them several times."""
+    return materialize(R.cell_metrics(_tel(spark, d)), "cell_metrics")
+
+
 def oem_summary(spark, d):
-    return S.oem_summary(R.cell_metrics(_tel(spark, d)))
+    return S.oem_summary(_cells(spark, d))
 
 
 def rank_oems(spark, d):
-    return S.rank_oems(S.oem_summary(R.cell_metrics(_tel(spark, d))))
+    return S.rank_oems(S.oem_summary(_cells(spark, d)))
 
 
 def box_stats(spark, d):
-    return RP.box_stats(R.cell_metrics(_tel(spark, d)))
+    return RP.box_stats(_cells(spark, d))
 
 
 def box_outliers(spark, d):
-    return RP.box_outliers(R.cell_metrics(_tel(spark, d)))
+    return RP.box_outliers(_cells(spark, d))
 
 
 def performance_map(spark, d):
-    return RP.performance_map(R.cell_metrics(_tel(spark, d)))
+    return RP.performance_map(_cells(spark, d))
 
 
 # --- cycles, labels and statistics -------------------------------------------------

@@ -6,4 +6,6 @@ SELECT *,
        row_number() OVER w AS sample_no
 FROM tel
 WHERE cell_id IS NOT NULL
-WINDOW w AS (PARTITION BY oem, cell_id ORDER BY ts ASC NULLS LAST, source_file, line_no)
+WINDOW w AS (PARTITION BY oem, cell_id ORDER BY ts ASC NULLS LAST, source_file, line_no,
+                      record_id ASC NULLS FIRST, cycle_id ASC NULLS FIRST,
+                      current_ma ASC NULLS FIRST, voltage_mv ASC NULLS FIRST)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def with_line_numbers(text: DataFrame, root: str) -> DataFrame:
     the file's earlier splits is its position. Only one small row per split
     is aggregated; the lines themselves are never shuffled.
     """
-    base = root.rstrip("/").replace("file://", "")
+    base = _path_part(root)
     scanned = text.select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
@@ -32,15 +34,20 @@ def with_line_numbers(text: DataFrame, root: str) -> DataFrame:
         scanned.join(blocks.select("_path", "_block", "_offset", "_first"), ["_path", "_block"])
         .select(
             "value",
-            F.expr(f"substring({_sql_rel('_path')}, {len(_norm(base)) + 2})").alias("source_file"),
+            _relative("_path", base).alias("source_file"),
             (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).alias("line_no"),
         )
     )
 
 
-def _norm(path: str) -> str:
-    return "/" + path.lstrip("/")
+def _path_part(root: str) -> str:
+    """The path of ``root`` without scheme and authority, without a trailing slash."""
+    parsed = urlparse(root)
+    path = parsed.path if parsed.scheme else root
+    return "/" + path.strip("/")
 
 
-def _sql_rel(col: str) -> str:
-    return f"regexp_replace({col}, '^(file:)?/*', '/')"
+def _relative(path_col: str, base: str):
+    """The part of a file URI column after the folder ``base``."""
+    marker = (base + "/").replace("'", "\\'")
+    return F.expr(f"substring({path_col}, instr({path_col}, '{marker}') + {len(base) + 1})")
