@@ -43,15 +43,16 @@ def parse_day_first_ts(c: Column | str) -> Column:
 
     Fields may have one or two digits; the year has four. Invalid calendar
     values (31 February, hour 24, second 60), ISO order and junk give null.
+    The calendar is checked arithmetically, so the timestamp is only built
+    from valid parts and the whole expression stays in generated code.
     """
     t = F.trim(_col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DAY_FIRST_PATTERN, i).try_cast("int")
-
-    hour, minute, second = part(4), part(5), part(6)
-    ts = F.try_make_timestamp_ntz(
-        part(3), part(2), part(1), hour, minute, second.cast("decimal(16,6)")
-    )
-    ok = t.rlike(DAY_FIRST_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, ts)
+    ok = t.rlike(DAY_FIRST_PATTERN)
+    parts = F.split(F.when(ok, t).otherwise(F.lit("0-0-0 0:0:0")), "[- :]")
+    day, month, year, hour, minute, second = (parts[i].cast("int") for i in range(6))
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+                  .when((month + F.floor(month / 8)) % 2 == 1, 31).otherwise(30))
+    valid = (ok & (year >= 1) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days)
+             & (hour <= 23) & (minute <= 59) & (second <= 59))
+    return F.when(valid, F.make_timestamp_ntz(year, month, day, hour, minute, second))

@@ -19,7 +19,8 @@ from cellpulse.config import CELL_KEY
 ROWS_PER_BUCKET = 2_000_000
 NULL_TS_LINES_PER_BUCKET = 1_000_000
 
-BUCKET = ["_b_null", "_b_time", "_b_file", "_b_line"]
+BUCKET = ["_b_null", "_b_time", "_b_file", "_b_line"]  # bucket order within a cell
+KEY = "_bk"  # the same bucket as one exact text key, used to partition and join
 
 
 # Rows that share time, file and line are put in order by these columns
@@ -74,7 +75,7 @@ def with_buckets(
     span = span.select(*CELL_KEY, "_t0", width.cast("bigint").alias("_width"))
     t = tel.join(span, CELL_KEY)
     null_ts = F.col("ts").isNull()
-    return t.select(
+    b = t.select(
         *tel.columns,
         F.when(null_ts, 1).otherwise(0).alias("_b_null"),
         F.when(null_ts, F.lit(0)).otherwise(
@@ -84,10 +85,12 @@ def with_buckets(
         F.when(null_ts, F.floor(F.col("line_no") / lines_per_bucket)).otherwise(F.lit(0))
         .cast("bigint").alias("_b_line"),
     )
+    key = F.concat_ws("|", "_b_null", "_b_time", "_b_line", F.length("_b_file"), "_b_file")
+    return b.withColumn(KEY, key)
 
 
 def _local() -> Window:
-    return Window.partitionBy(*CELL_KEY, *BUCKET).orderBy(*_order())
+    return Window.partitionBy(*CELL_KEY, KEY).orderBy(*_order())
 
 
 def _across() -> Window:
@@ -109,19 +112,20 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
         F.row_number().over(w).alias("_rn"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols],
     )
-    last = b.groupBy(*CELL_KEY, *BUCKET).agg(
+    last = b.groupBy(*CELL_KEY, KEY).agg(
+        *[F.first(c).alias(c) for c in BUCKET],
         F.count(F.lit(1)).alias("_n"),
         F.max_by(F.struct(*[F.col(c) for c in cols]), _order_key()).alias("_last"),
     )
     acr = _across()
     seam = last.select(
-        *CELL_KEY, *BUCKET,
+        *CELL_KEY, KEY,
         F.coalesce(
             F.sum("_n").over(acr.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
         F.lag("_last").over(acr).alias("_prev_last"),
     )
-    joined = local.join(seam, [*CELL_KEY, *BUCKET])
+    joined = local.join(seam, [*CELL_KEY, KEY])
     first = F.col("_rn") == 1
     out = joined.select(
         *b.columns,
@@ -137,7 +141,7 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
 
 def drop_buckets(df: DataFrame) -> DataFrame:
     """Remove the helper columns added by :func:`with_previous`."""
-    return df.drop(*BUCKET, "_has_prev")
+    return df.drop(*BUCKET, KEY, "_has_prev")
 
 
 def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame:
@@ -153,11 +157,12 @@ def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame
     s = s.withColumn(
         "_g", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    wg = Window.partitionBy(*CELL_KEY, *BUCKET, "_g").orderBy(*_order()).rowsBetween(
+    wg = Window.partitionBy(*CELL_KEY, KEY, "_g").orderBy(*_order()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     s = s.withColumn("_seg", F.sum("_inc").over(wg))
-    summ = s.groupBy(*CELL_KEY, *BUCKET).agg(
+    summ = s.groupBy(*CELL_KEY, KEY).agg(
+        *[F.first(c).alias(c) for c in BUCKET],
         F.sum("_start").alias("_starts"),
         F.max_by(F.col("_seg"), _order_key()).alias("_last_seg"),
     )
@@ -175,10 +180,10 @@ def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame
     )
     summ = summ.withColumn("_open_end", F.sum("_last_seg").over(wgrp))
     summ = summ.select(
-        *CELL_KEY, *BUCKET, "_runs_before",
+        *CELL_KEY, KEY, "_runs_before",
         F.coalesce(F.lag("_open_end").over(acr), F.lit(0.0)).alias("_carry"),
     )
-    j = s.join(summ, [*CELL_KEY, *BUCKET])
+    j = s.join(summ, [*CELL_KEY, KEY])
     cont = F.col("_g") == 0
     return j.select(
         *seq.columns,
