@@ -14,7 +14,7 @@ SLOW = {"mean_baseline_oof", "regression_metrics"}
 
 
 def _query(name):
-    return getattr(Q, name, None) or getattr(Q, f"{name}_query")
+    return getattr(Q, f"{name}_query", None) or getattr(Q, name)
 
 
 @pytest.mark.parametrize("name", sorted(reference_queries()))
