@@ -161,10 +161,13 @@ def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame
         Window.unboundedPreceding, Window.currentRow
     )
     s = s.withColumn("_seg", F.sum("_inc").over(wg))
-    summ = s.groupBy(*CELL_KEY, KEY).agg(
+    # The bucket's open run is its last group; summing that group's increments
+    # does not depend on how fully repeated rows are ordered among themselves.
+    last_g = F.max("_g").over(Window.partitionBy(*CELL_KEY, KEY))
+    summ = s.withColumn("_last_g", last_g).groupBy(*CELL_KEY, KEY).agg(
         *[F.first(c).alias(c) for c in BUCKET],
         F.sum("_start").alias("_starts"),
-        F.max_by(F.col("_seg"), _order_key()).alias("_last_seg"),
+        F.sum(F.when(F.col("_g") == F.col("_last_g"), F.col("_inc"))).alias("_last_seg"),
     )
     acr = _across()
     summ = summ.select(
