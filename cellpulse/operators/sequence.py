@@ -110,12 +110,15 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
     local = b.select(
         "*",
         F.row_number().over(w).alias("_rn"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols],
     )
-    last = b.groupBy(*CELL_KEY, KEY).agg(
-        *[F.first(c).alias(c) for c in BUCKET],
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct(*[F.col(c) for c in cols]), _order_key()).alias("_last"),
+    # Each bucket's last row, taken from the same window pass (same order as
+    # the lags, so repeated rows resolve alike); its row number is the count.
+    last = local.filter(F.col("_is_last")).select(
+        *CELL_KEY, KEY, *BUCKET,
+        F.col("_rn").alias("_n"),
+        F.struct(*[F.col(c) for c in cols]).alias("_last"),
     )
     acr = _across()
     seam = last.select(
