@@ -43,16 +43,14 @@ def parse_day_first_ts(c: Column | str) -> Column:
 
     Fields may have one or two digits; the year has four. Invalid calendar
     values (31 February, hour 24, second 60), ISO order and junk give null.
-    The calendar is checked arithmetically, so the timestamp is only built
-    from valid parts and the whole expression stays in generated code.
+    ``try_make_timestamp_ntz`` rejects impossible dates and times; second 60
+    (which it would roll into the next minute) and year 0 are pushed out of
+    range arithmetically. No part sits under a conditional, so Spark
+    evaluates the pattern match and the split once per row.
     """
     t = F.trim(_col(c))
-    ok = t.rlike(DAY_FIRST_PATTERN)
-    parts = F.split(F.when(ok, t).otherwise(F.lit("0-0-0 0:0:0")), "[- :]")
+    parts = F.split(F.when(t.rlike(DAY_FIRST_PATTERN), t), "[- :]")
     day, month, year, hour, minute, second = (parts[i].cast("int") for i in range(6))
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
-                  .when((month + F.floor(month / 8)) % 2 == 1, 31).otherwise(30))
-    valid = (ok & (year >= 1) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= month_days)
-             & (hour <= 23) & (minute <= 59) & (second <= 59))
-    return F.when(valid, F.make_timestamp_ntz(year, month, day, hour, minute, second))
+    month = month + (year < 1).cast("int") * 100
+    second = second + (second > 59).cast("int") * 100
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)

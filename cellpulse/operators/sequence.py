@@ -19,8 +19,10 @@ from cellpulse.config import CELL_KEY
 ROWS_PER_BUCKET = 2_000_000
 NULL_TS_LINES_PER_BUCKET = 1_000_000
 
-BUCKET = ["_b_null", "_b_time", "_b_file", "_b_line"]  # bucket order within a cell
-KEY = "_bk"  # the same bucket as one exact text key, used to partition and join
+# The bucket key: a struct whose field order is the bucket order within a
+# cell (rows with a time first, by time slice; then null times by file and
+# line range). It partitions, joins and orders the buckets.
+KEY = "_bk"
 
 
 # Rows that share time, file and line are put in order by these columns
@@ -35,15 +37,6 @@ def _order() -> list[Column]:
             *[F.col(c).asc_nulls_first() for c in TIEBREAK]]
 
 
-def _order_key() -> Column:
-    """The within-bucket sort key as a struct (ts is all-null or all-set in a bucket).
-
-    Struct comparison puts null fields first, as the tie-break order does.
-    """
-    return F.struct(F.col("ts"), F.col("source_file"), F.col("line_no"),
-                    *[F.col(c) for c in TIEBREAK])
-
-
 def _epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 of a zone-less timestamp."""
     return F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + (
@@ -56,7 +49,7 @@ def with_buckets(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     lines_per_bucket: int = NULL_TS_LINES_PER_BUCKET,
 ) -> DataFrame:
-    """Add bucket columns whose order agrees with the cell's sample order.
+    """Add a bucket key whose order agrees with the cell's sample order.
 
     A cell with at most ``rows_per_bucket`` rows is one bucket; a larger one
     gets equal time slices, about ``rows_per_bucket`` rows each on average.
@@ -75,18 +68,16 @@ def with_buckets(
     span = span.select(*CELL_KEY, "_t0", width.cast("bigint").alias("_width"))
     t = tel.join(span, CELL_KEY)
     null_ts = F.col("ts").isNull()
-    b = t.select(
-        *tel.columns,
-        F.when(null_ts, 1).otherwise(0).alias("_b_null"),
+    key = F.struct(
+        F.when(null_ts, 1).otherwise(0).alias("null_ts"),
         F.when(null_ts, F.lit(0)).otherwise(
             F.floor((sec - F.col("_t0")) / F.col("_width"))
-        ).cast("bigint").alias("_b_time"),
-        F.when(null_ts, F.col("source_file")).otherwise(F.lit("")).alias("_b_file"),
+        ).cast("bigint").alias("slice"),
+        F.when(null_ts, F.col("source_file")).otherwise(F.lit("")).alias("file"),
         F.when(null_ts, F.floor(F.col("line_no") / lines_per_bucket)).otherwise(F.lit(0))
-        .cast("bigint").alias("_b_line"),
+        .cast("bigint").alias("lines"),
     )
-    key = F.concat_ws("|", "_b_null", "_b_time", "_b_line", F.length("_b_file"), "_b_file")
-    return b.withColumn(KEY, key)
+    return t.select(*tel.columns, key.alias(KEY))
 
 
 def _local() -> Window:
@@ -94,7 +85,7 @@ def _local() -> Window:
 
 
 def _across() -> Window:
-    return Window.partitionBy(*CELL_KEY).orderBy(*BUCKET)
+    return Window.partitionBy(*CELL_KEY).orderBy(KEY)
 
 
 def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **bucket_args) -> DataFrame:
@@ -102,7 +93,7 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
 
     Adds ``{prefix}{c}`` for each column, ``_has_prev`` (false for a cell's
     first sample), ``sample_no`` (1-based position in the cell) and the
-    bucket columns. Rows must have a non-null ``cell_id`` and the columns
+    bucket key. Rows must have a non-null ``cell_id`` and the columns
     of ``ORDER_COLUMNS``.
     """
     b = with_buckets(tel, **bucket_args)
@@ -116,7 +107,7 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
     # Each bucket's last row, taken from the same window pass (same order as
     # the lags, so repeated rows resolve alike); its row number is the count.
     last = local.filter(F.col("_is_last")).select(
-        *CELL_KEY, KEY, *BUCKET,
+        *CELL_KEY, KEY,
         F.col("_rn").alias("_n"),
         F.struct(*[F.col(c) for c in cols]).alias("_last"),
     )
@@ -144,7 +135,7 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
 
 def drop_buckets(df: DataFrame) -> DataFrame:
     """Remove the helper columns added by :func:`with_previous`."""
-    return df.drop(*BUCKET, KEY, "_has_prev")
+    return df.drop(KEY, "_has_prev")
 
 
 def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame:
@@ -155,12 +146,14 @@ def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame
     (1-based run count within the cell) and ``run_sum`` (sum of increments
     from the run's first row through this row). Runs may cross buckets.
     """
-    w = _local()
+    # ``sample_no`` is unique within a cell and follows the order the lags
+    # used, so repeated rows are ordered alike in every evaluation.
+    w = Window.partitionBy(*CELL_KEY, KEY).orderBy("sample_no")
     s = seq.select("*", start.cast("int").alias("_start"), increment.alias("_inc"))
     s = s.withColumn(
         "_g", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    wg = Window.partitionBy(*CELL_KEY, KEY, "_g").orderBy(*_order()).rowsBetween(
+    wg = Window.partitionBy(*CELL_KEY, KEY, "_g").orderBy("sample_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     s = s.withColumn("_seg", F.sum("_inc").over(wg))
@@ -168,7 +161,6 @@ def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame
     # does not depend on how fully repeated rows are ordered among themselves.
     last_g = F.max("_g").over(Window.partitionBy(*CELL_KEY, KEY))
     summ = s.withColumn("_last_g", last_g).groupBy(*CELL_KEY, KEY).agg(
-        *[F.first(c).alias(c) for c in BUCKET],
         F.sum("_start").alias("_starts"),
         F.sum(F.when(F.col("_g") == F.col("_last_g"), F.col("_inc"))).alias("_last_seg"),
     )
@@ -181,7 +173,7 @@ def with_run_sums(seq: DataFrame, start: Column, increment: Column) -> DataFrame
             F.sum("_starts").over(acr.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_runs_before"),
     )
-    wgrp = Window.partitionBy(*CELL_KEY, "_grp").orderBy(*BUCKET).rowsBetween(
+    wgrp = Window.partitionBy(*CELL_KEY, "_grp").orderBy(KEY).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     summ = summ.withColumn("_open_end", F.sum("_last_seg").over(wgrp))
