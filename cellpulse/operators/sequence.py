@@ -2,7 +2,7 @@
 
 A cell's samples are ordered by time (null times last), then source file,
 then line number. Lags, positions and run sums along that order would
-normally sort a whole cell in one task, and a single reference cell may hold
+normally sort a whole cell in one task, and a single cell may hold
 a large share of all rows. Here each cell is cut into time buckets sized
 from its own row count; windows run per (cell, bucket) and a small table
 with one row per bucket carries values across bucket edges. Rows are
