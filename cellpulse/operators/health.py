@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.config import CYCLE_KEY, FEATURE_COLUMNS, RATED_CAPACITY_MAH, RATED_POWER_W, THRESHOLD_MA
+from cellpulse.config import (
+    CELL_KEY, CYCLE_KEY, FEATURE_COLUMNS, RATED_CAPACITY_MAH, RATED_POWER_W, THRESHOLD_MA,
+)
 
 
 def _cycles(tel: DataFrame) -> DataFrame:
@@ -42,6 +44,25 @@ def discharge_targets(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> Dat
     )
 
 
+def capacity_fade(targets: DataFrame) -> DataFrame:
+    """Each cycle's discharge capacity relative to its cell's first cycle.
+
+    The baseline is the discharge capacity of the cell's lowest-numbered
+    cycle with a positive capacity; ``retention`` is a cycle's capacity over
+    it (null where the cycle's capacity is null). Cells without a positive
+    capacity drop out. The baseline is one aggregate row per cell, so a cell
+    with very many samples never lands in one task.
+    """
+    base = targets.filter(F.col("discharge_capacity") > 0).groupBy(*CELL_KEY).agg(
+        F.min("cycle_id").alias("base_cycle_id"),
+        F.min_by("discharge_capacity", "cycle_id").alias("base_capacity"),
+    )
+    return targets.join(base, CELL_KEY).select(
+        *CYCLE_KEY, "discharge_capacity", "base_cycle_id", "base_capacity",
+        (F.col("discharge_capacity") / F.col("base_capacity")).alias("retention"),
+    )
+
+
 def state_of_health(targets: DataFrame, rated_capacity_mah: float = RATED_CAPACITY_MAH) -> DataFrame:
     """Discharge capacity as a fraction of the rated capacity, not capped."""
     return targets.select(*CYCLE_KEY, "discharge_capacity",

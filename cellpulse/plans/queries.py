@@ -166,6 +166,11 @@ def discharge_targets(spark, d):
     return H.discharge_targets(_tel(spark, d))
 
 
+def capacity_fade(spark, d):
+    """Per-cycle discharge capacity and its retention against the cell's first cycle."""
+    return H.capacity_fade(H.discharge_targets(_tel(spark, d)))
+
+
 def training_table(spark, d):
     return H.training_table(_tel(spark, d))
 

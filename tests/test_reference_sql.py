@@ -23,9 +23,10 @@ def test_sf001(spark, tables, name):
     assert_same_rows(_query(name)(spark, d), reference_queries()[name], d)
 
 
-ODD = ["parse_telemetry", "previous_sample", "integrate_energy", "order_samples", "cell_metrics",
-       "training_table", "telemetry_quality_report", "fleet_inventory", "repair_tab_shift",
-       "reconcile_row_counts", "raw_logs_cell_metrics", "box_stats", "signal_correlation"]
+ODD = ["parse_telemetry", "capacity_fade", "previous_sample", "integrate_energy", "order_samples",
+       "cell_metrics", "training_table", "telemetry_quality_report", "fleet_inventory",
+       "repair_tab_shift", "reconcile_row_counts", "raw_logs_cell_metrics", "box_stats",
+       "signal_correlation"]
 
 
 @pytest.mark.parametrize("name", ODD)
