@@ -110,13 +110,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int
         taken = queue.filter(F.col("slice") < end["slice"]).unionByName(ending)
     # What a source delivered is a beginning of its queue, so its last entry tells which documents were taken.
     cuts = taken.groupBy("source").agg(F.max(F.struct("lap", "shuffled")).alias("cut"))
+    plan = materialize(targets.join(cuts.withColumnRenamed("source", "cut_of"),
+                                    F.col("source").eqNullSafe(F.col("cut_of")), "left")
+                       .select(F.col("source").alias("of"), "source_size", "target", "cut"), "mix-plan")
     copies = F.when(F.col("size") > 0,
                     F.col("cut.lap") + (F.col("shuffled") <= F.col("cut.shuffled")).cast("long"))
     return (
-        sizes.join(targets.join(cuts.withColumnRenamed("source", "cut_of"),
-                                F.col("source").eqNullSafe(F.col("cut_of")), "left")
-                   .select(F.col("source").alias("of"), "source_size", "target", "cut"),
-                   F.col("source").eqNullSafe(F.col("of")))
+        sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
         .select("doc_id", "source", "size", "source_size", "target",
                 F.coalesce(copies, F.lit(0)).cast("long").alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import language, mixing, quality, tokens
+from cellpulse.llm import decontaminate, html, language, mixing, quality, tokens
 from cellpulse.sources.tables import read_table
 
 
@@ -28,6 +28,24 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def find_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is copied from which benchmark items."""
+    found = decontaminate.find_benchmark(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                                         read_table(spark, tables_dir, "benchmark"))
+    hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["first"], m["last"]))))
+    items = F.sort_array(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    return found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+                        (F.size("matches") > 0).alias("contaminated"))
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of those whose language is known."""
     docs = read_table(spark, tables_dir, "documents")
