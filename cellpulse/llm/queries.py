@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import decontaminate, html, language, mixing, quality, tokens
+from cellpulse.llm import decontaminate, html, language, mixing, ngram_lm, quality, tokens
 from cellpulse.sources.tables import read_table
 
 
@@ -28,6 +28,16 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of the nine tenths that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 10) == 0, F.lit(False))
+    model = ngram_lm.fit_ngrams(docs.filter(~held_out))
+    return ngram_lm.score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def find_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is copied from which benchmark items."""
     found = decontaminate.find_benchmark(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
