@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import decontaminate, html, language, mixing, ngram_lm, quality, tokens
+from cellpulse.llm import decontaminate, html, language, mixing, near_dups, ngram_lm, quality, tokens
 from cellpulse.sources.tables import read_table
 
 
@@ -28,6 +28,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word runs, and the one of each that stays."""
+    return near_dups.group_near_duplicates(read_table(spark, tables_dir, "documents"), size=4)
+
+
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of each document under a model of the nine tenths that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
