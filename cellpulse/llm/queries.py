@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import decontaminate, html, language, mixing, near_dups, ngram_lm, quality, tokens
+from cellpulse.llm import decontaminate, html, language, mixing, near_dups, ngram_lm, quality, repeats, tokens
 from cellpulse.sources.tables import read_table
 
 
@@ -33,6 +33,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dups.group_near_duplicates(read_table(spark, tables_dir, "documents"), size=4)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes or more from before."""
+    return repeats.repeat_summary(read_table(spark, tables_dir, "documents"))
+
+
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of each document under a model of the nine tenths that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
