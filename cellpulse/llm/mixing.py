@@ -54,20 +54,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, passes:
     )
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = PASSES, seed: int = 42,
-                doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken.
+def _shuffled(doc_id: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"))
 
-    ``size`` counts words, ``taken`` is ``copies * size``; ``copies`` runs from
-    0 to ``passes``. The mix is as large as all documents together. Every row
-    of ``docs`` gives one row. Null is a source of its own; null and empty
-    texts have size 0 and are never taken. Rows with one id and source keep
-    their own sizes and are taken together. Reruns agree.
-    """
+
+def _copies(size: Column, shuffled: Column, cut: Column) -> Column:
+    """How often a document is taken, given its place in the queue and where its source's queue is cut."""
+    return F.coalesce(F.when(size > 0, cut["lap"] + (shuffled <= cut["shuffled"]).cast("long")), F.lit(0)).cast("long")
+
+
+def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = PASSES, seed: int = 42,
+             doc_id: str = "doc_id", source: str = "source", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The size and shuffled place of every document, and for each source its target and where its queue is cut."""
     sizes = materialize(
         docs.select(
             F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-            F.xxhash64(F.lit(seed), F.col(doc_id).cast("string")).alias("shuffled")), "mix-sizes")
+            _shuffled(doc_id, seed).alias("shuffled")), "mix-sizes")
     slices = sizes.count() // ROWS_PER_SLICE + 1
     part = F.floor((F.col("shuffled") / 2.0**64 + 0.5) * slices)
     targets = materialize(source_targets(sizes, weights, passes), "mix-targets")
@@ -113,11 +115,33 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int
     plan = materialize(targets.join(cuts.withColumnRenamed("source", "cut_of"),
                                     F.col("source").eqNullSafe(F.col("cut_of")), "left")
                        .select(F.col("source").alias("of"), "source_size", "target", "cut"), "mix-plan")
-    copies = F.when(F.col("size") > 0,
-                    F.col("cut.lap") + (F.col("shuffled") <= F.col("cut.shuffled")).cast("long"))
+    return sizes, plan
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken.
+
+    ``size`` counts words, ``taken`` is ``copies * size``; ``copies`` runs from
+    0 to the number of passes. The mix is as large as all documents together.
+    Every row of ``docs`` gives one row. Null is a source of its own; null and
+    empty texts have size 0 and are never taken. Rows with one id and source
+    keep their own sizes and are taken together. Reruns agree. ``options`` are
+    those of :func:`plan_mix`.
+    """
+    sizes, plan = plan_mix(docs, **options)
     return (
         sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .select("doc_id", "source", "size", "source_size", "target",
-                F.coalesce(copies, F.lit(0)).cast("long").alias("copies"))
+        .select("doc_id", "source", "size", "source_size", "target", _copies(F.col("size"), F.col("shuffled"), F.col("cut")).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
+
+
+def mixed_documents(docs: DataFrame, seed: int = 42, doc_id: str = "doc_id", source: str = "source", text: str = "text",
+                    **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
+    _, plan = plan_mix(docs, seed=seed, doc_id=doc_id, source=source, text=text, **options)
+    plan = plan.select(F.struct("of", "cut").alias("_plan"))
+    copies = _copies(word_count(F.col(text)), _shuffled(doc_id, seed), F.col("_plan.cut"))
+    return (docs.join(plan, F.col(source).eqNullSafe(F.col("_plan.of")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+            .select(docs.columns))

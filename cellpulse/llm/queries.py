@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import decontaminate, html, language, mixing, near_dups, ngram_lm, quality, repeats, tokens
+from cellpulse.llm import decontaminate, html, language, licenses, mixing, near_dups, ngram_lm, quality, repeats, tokens
 from cellpulse.sources.tables import read_table
 
 
@@ -60,6 +60,11 @@ def find_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.size("matches") > 0).alias("contaminated"))
 
 
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licence notices each document holds."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
