@@ -21,20 +21,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def parse_number_text(c: Column | str) -> Column:
     """Text to double; anything but a finite decimal number becomes null.
 
     Surrounding white space is ignored. ``NaN``, ``inf``, junk such as ``--``
     or ``12d`` and empty text give null, never NaN.
     """
-    t = F.trim(_col(c))
+    t = trim_space(c)
     v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).cast("double")
 
 
 def parse_whole_number(c: Column | str) -> Column:
     """Text to bigint; text that is not a whole number (or overflows) becomes null."""
-    t = F.trim(_col(c))
+    t = trim_space(c)
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint")).cast("bigint")
 
 
@@ -48,7 +53,7 @@ def parse_day_first_ts(c: Column | str) -> Column:
     range arithmetically. No part sits under a conditional, so Spark
     evaluates the pattern match and the split once per row.
     """
-    t = F.trim(_col(c))
+    t = trim_space(c)
     parts = F.split(F.when(t.rlike(DAY_FIRST_PATTERN), t), "[- :]")
     day, month, year, hour, minute, second = (parts[i].cast("int") for i in range(6))
     month = month + (year < 1).cast("int") * 100

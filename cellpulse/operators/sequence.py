@@ -3,8 +3,8 @@
 A cell's samples are ordered by time (null times last), then source file,
 then line number. Lags, positions and run sums along that order would
 normally sort a whole cell in one task, and a single cell may hold
-a large share of all rows. Here each cell is cut into time buckets sized
-from its own row count; windows run per (cell, bucket) and a small table
+a large share of all rows. Here each cell is cut into buckets of one day;
+windows run per (cell, bucket) and a small table
 with one row per bucket carries values across bucket edges. Rows are
 shuffled once, by (cell, bucket); only bucket summaries travel further.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.config import CELL_KEY
 
-ROWS_PER_BUCKET = 2_000_000
+SECONDS_PER_BUCKET = 86_400
 NULL_TS_LINES_PER_BUCKET = 1_000_000
 
 # The bucket key: a struct whose field order is the bucket order within a
@@ -37,7 +37,7 @@ def _order() -> list[Column]:
             *[F.col(c).asc_nulls_first() for c in TIEBREAK]]
 
 
-def _epoch_seconds(ts: Column) -> Column:
+def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 of a zone-less timestamp."""
     return F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + (
         F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
@@ -46,38 +46,27 @@ def _epoch_seconds(ts: Column) -> Column:
 
 def with_buckets(
     tel: DataFrame,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    seconds_per_bucket: int = SECONDS_PER_BUCKET,
     lines_per_bucket: int = NULL_TS_LINES_PER_BUCKET,
 ) -> DataFrame:
     """Add a bucket key whose order agrees with the cell's sample order.
 
-    A cell with at most ``rows_per_bucket`` rows is one bucket; a larger one
-    gets equal time slices, about ``rows_per_bucket`` rows each on average.
-    Rows without a time sort last, bucketed by source file and line range.
+    A bucket is a fixed slice of time, so it holds no more than a tester can
+    log of one cell in that time, however long the cell's history is. Rows
+    without a time sort last, bucketed by source file and line range.
     """
-    sec = _epoch_seconds(F.col("ts"))
-    span = tel.groupBy(*CELL_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(sec).alias("_t0"),
-        F.max(sec).alias("_t1"),
-    )
-    width = F.floor(
-        (F.coalesce(F.col("_t1") - F.col("_t0"), F.lit(0)) + 1)
-        / F.ceil(F.col("_rows") / F.lit(rows_per_bucket))
-    ) + 1
-    span = span.select(*CELL_KEY, "_t0", width.cast("bigint").alias("_width"))
-    t = tel.join(span, CELL_KEY)
+    sec = epoch_seconds(F.col("ts"))
     null_ts = F.col("ts").isNull()
     key = F.struct(
         F.when(null_ts, 1).otherwise(0).alias("null_ts"),
         F.when(null_ts, F.lit(0)).otherwise(
-            F.floor((sec - F.col("_t0")) / F.col("_width"))
+            F.floor(sec / seconds_per_bucket)
         ).cast("bigint").alias("slice"),
         F.when(null_ts, F.col("source_file")).otherwise(F.lit("")).alias("file"),
         F.when(null_ts, F.floor(F.col("line_no") / lines_per_bucket)).otherwise(F.lit(0))
         .cast("bigint").alias("lines"),
     )
-    return t.select(*tel.columns, key.alias(KEY))
+    return tel.select(*tel.columns, key.alias(KEY))
 
 
 def _local() -> Window:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.config import SAMPLE_N, SAMPLE_SEED, THRESHOLD_MA
 from cellpulse.functions.physics import calc_power_w, energy_proxy_mwh, is_discharge, state_of
-from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous, with_run_sums
+from cellpulse.operators.sequence import ORDER_COLUMNS, epoch_seconds, with_previous, with_run_sums
 
 SAMPLE_KEY = ["oem", "source_file", "line_no"]
 
@@ -65,7 +65,7 @@ def previous_sample(tel: DataFrame) -> DataFrame:
 
 
 def _dt_hours(prev_ts, ts):
-    return F.coalesce(F.timestamp_diff("SECOND", prev_ts, ts) / 3600.0, F.lit(0.0))
+    return F.coalesce((epoch_seconds(ts) - epoch_seconds(prev_ts)) / 3600.0, F.lit(0.0))
 
 
 def time_delta_hours(tel: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from cellpulse.operators.health import training_table
 from cellpulse.operators.reports import box_outliers, box_stats, energy_scatter, parity_table, performance_map
 from cellpulse.operators.resistance import cell_metrics
 from cellpulse.operators.stats import pearson, telemetry_quality_report
-from cellpulse.sources.cycler import load_fleet, read_cycler_csv, type_text_fields
+from cellpulse.sources.cycler import load_fleet, type_text_fields
 from cellpulse.sources.raw_logs import (
     LINE_KEY, merge_raw_logs, reconcile_row_counts, repair_tab_shift, require_balanced,
 )
@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 CV_SCHEMA = ("cv int, soh_mape_pct double, soh_mae double, soh_rmse double, "
              "sop_mape_pct double, sop_mae double, sop_rmse double")
 RAW_LINEAGE = ["archive", "member", "raw_line_no"]
+# CSV options under which any text field, with commas, quotes or blanks, reads back as it was written.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 PARSE_FAILURE_COLUMNS = ["ts_text", "voltage_mv", "current_ma", "power_w"]
 
 
@@ -48,8 +50,7 @@ def ingest_telemetry(samples: DataFrame, sources: DataFrame, out_dir: str) -> Da
     """
     tel = load_fleet(samples, sources)
     spark = samples.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_table(tel, f"{out_dir}/telemetry", ["oem"])
+    write_table(tel, f"{out_dir}/telemetry", ["oem"], keep_others=True)
     present = tel.select("oem").distinct()
     quality = telemetry_quality_report(samples.join(present, "oem", "left_semi")).filter(
         F.col("column_name").isin(PARSE_FAILURE_COLUMNS)
@@ -91,9 +92,12 @@ def clean_raw_logs(spark: SparkSession, folders: dict[str, str], out_dir: str) -
     write_table(rejected, f"{out_dir}/quarantine")
     (kept.select("oem", *CYCLER_COLUMNS, "archive", "member",
                  F.col("line_no").cast("string").alias("raw_line_no"))
-     .write.mode("overwrite").partitionBy("oem").option("header", True).csv(f"{out_dir}/csv"))
-    back = read_cycler_csv(spark, f"{out_dir}/csv", None, lineage=RAW_LINEAGE)
-    return back.select(
+     .write.mode("overwrite").partitionBy("oem").options(header=True, partitionOverwriteMode="static", **EXACT_TEXT)
+     .csv(f"{out_dir}/csv"))
+    columns = [*CYCLER_COLUMNS, *RAW_LINEAGE, "oem"]
+    back = (spark.read.options(header=True, **EXACT_TEXT).schema(", ".join(f"{c} string" for c in columns))
+            .csv(f"{out_dir}/csv"))
+    return type_text_fields(back, ["oem", *RAW_LINEAGE]).select(
         "oem", "archive", "member", F.col("raw_line_no").cast("bigint").alias("line_no"),
         *[c for c in TELEMETRY_COLUMNS if c not in ("oem", "source_file", "line_no")],
     )

@@ -6,7 +6,7 @@ import logging
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.config import (
@@ -50,9 +50,16 @@ def type_text_fields(fields: DataFrame, keys: list[str]) -> DataFrame:
     return fields.select(*cols)
 
 
-def split_csv_line(line) -> DataFrame:
-    """Split a comma-separated line into its fields (trailing empties kept)."""
-    return F.split(line, ",", -1)
+def split_csv_line(line: Column) -> Column:
+    """Split a comma-separated line into its fields (trailing empties kept).
+
+    A field in double quotes may hold commas; two quotes in it stand for one.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    plain = F.transform(quoted, lambda x: F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+    return F.when(F.contains(line, F.lit('"')), plain).otherwise(F.split(line, ",", -1))
 
 
 def read_cycler_csv(

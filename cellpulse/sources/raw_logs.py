@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.config import CYCLER_COLUMNS
+from cellpulse.functions.parsing import trim_space
 
 LINE_SCHEMA = "oem string, archive string, member string, line_no bigint, line string"
 FILE_KEY = ["oem", "archive", "member"]
@@ -66,12 +67,12 @@ def merge_raw_logs(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_dummy_header(line: Column) -> Column:
     """True for the junk row whose tab-separated, trimmed fields are 0, 1, ..., 11."""
-    fields = F.transform(F.split(_strip_cr(line), "\t", -1), lambda x: F.trim(x))
+    fields = F.transform(F.split(_strip_cr(line), "\t", -1), trim_space)
     return fields == F.array(*[F.lit(str(i)) for i in range(12)])
 
 

@@ -20,9 +20,12 @@ def write_unified_csv(tel: DataFrame, out_dir: str) -> None:
     fields. A rerun replaces the earlier output.
     """
     cols = [F.col(c) for c in CYCLER_COLUMNS if c != "ts_text"]
-    cols.insert(5, F.date_format("ts", "dd-MM-yyyy HH:mm:ss").alias("ts_text"))
+    day = F.date_format(F.to_date("ts"), "dd-MM-yyyy")
+    clock = [F.lpad(part("ts").cast("string"), 2, "0") for part in (F.hour, F.minute, F.second)]
+    # Put together from its parts, because formatting a timestamp would apply the session time zone.
+    cols.insert(5, F.when(F.col("ts").isNotNull(), F.concat_ws(" ", day, F.concat_ws(":", *clock))).alias("ts_text"))
     (tel.select("oem", *cols).write.mode("overwrite").partitionBy("oem")
-     .option("header", True).csv(out_dir))
+     .options(header=True, partitionOverwriteMode="static").csv(out_dir))
 
 
 def read_unified_csv(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -52,9 +55,9 @@ def read_metrics_csv(spark: SparkSession, out_dir: str, schema: str) -> DataFram
     return spark.read.option("header", True).schema(schema).csv(out_dir)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table (optionally partitioned)."""
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, keep_others: bool = False) -> None:
+    """Overwrite a Parquet table (optionally partitioned); ``keep_others`` leaves partitions without new rows."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -189,18 +189,18 @@ def stream_clean_raw_logs(spark: SparkSession, landing: str, schema: StructType,
             kept = c.filter(F.col("_class") == "kept").select(
                 *LINE_KEY, *[F.get("_fields", i).alias(n) for i, n in enumerate(CYCLER_COLUMNS)],
                 "batch")
-            kept.write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/kept")
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/kept")
             c.filter(F.col("_class") == "rejected").select(*LINE_KEY, "line", "reason", "batch") \
-                .write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/quarantine")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("batch").parquet(f"{out_dir}/quarantine")
             c.groupBy(*FILE_KEY, "batch").agg(
                 F.count(F.lit(1)).alias("n_lines"),
                 F.count_if(F.col("_class") == "header").alias("n_headers"),
                 F.count_if(F.col("_class") == "kept").alias("n_kept"),
                 F.count_if(F.col("_class") == "rejected").alias("n_rejected"),
-            ).write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/counts")
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/counts")
         finally:
             c.unpersist()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     run_until_caught_up(raw.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/kept").drop("batch")
 

@@ -51,9 +51,9 @@ def _key(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 3, 7, 1000])
-def test_previous_matches_single_window(spark, tel, rows_per_bucket):
-    got = with_previous(tel, ["current_ma", "ts"], rows_per_bucket=rows_per_bucket,
+@pytest.mark.parametrize("seconds", [1, 420, 3000, 10**6])
+def test_previous_matches_single_window(spark, tel, seconds):
+    got = with_previous(tel, ["current_ma", "ts"], seconds_per_bucket=seconds,
                         lines_per_bucket=4)
     cols = ["oem", "cell_id", "source_file", "line_no", "prev_current_ma", "prev_ts", "sample_no"]
     assert _key(got, cols) == _key(_plain(tel), cols)
@@ -76,9 +76,9 @@ def _brute_runs(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 4, 1000])
-def test_run_sums_match_brute_force(spark, tel, rows_per_bucket):
-    seq = with_previous(tel, ["cycle_id", "current_ma"], rows_per_bucket=rows_per_bucket,
+@pytest.mark.parametrize("seconds", [1, 1000, 10**6])
+def test_run_sums_match_brute_force(spark, tel, seconds):
+    seq = with_previous(tel, ["cycle_id", "current_ma"], seconds_per_bucket=seconds,
                         lines_per_bucket=4)
     pos = F.coalesce(F.col("current_ma") > 0, F.lit(False))
     prev_pos = F.coalesce(F.col("prev_current_ma") > 0, F.lit(False))
