@@ -102,7 +102,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, share: fl
         .filter(F.col("share") >= share)
     )
     # Notices that differ in a number or a word match the same place; the closest one counts.
-    around = (Window.partitionBy("doc_id", "window").orderBy(F.col("first_word") / F.col("window")).rangeBetween(-0.5, 0.5))
+    around = (Window.partitionBy("doc_id", "window").orderBy(F.floor(100 * F.col("first_word") / F.col("window")))
+              .rangeBetween(-50, 50))
     found = found.withColumn("best", F.max("share").over(around)).filter("share = best")
     # Windows of one notice follow each other by a quarter of their length.
     return (

@@ -186,7 +186,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc
 
     held = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = held.groupBy("bucket").agg(F.min("node").alias("root"), F.max("node").alias("most")).filter("most > root")
-    clusters = components(held.join(shared.drop("most"), "bucket").select("node", "root"))
+    # Both sides of this join, and of those with texts, grow with the input: never broadcast them.
+    clusters = components(held.join(shared.drop("most").hint("merge"), "bucket").select("node", "root"))
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = materialize(clusters.withColumnRenamed("root", "cluster")
                           .join(nodes.groupBy("node").agg(F.sum("n").alias("n")), "node"), "clusters")
@@ -204,7 +205,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc
     where = placed.unionByName(leaders)
     links = materialize(
         where.groupBy("node").agg(F.collect_set(F.struct("cluster", "part", "parts")).alias("at"))
-        .join(known, "node").select("node", "text", F.explode("at").alias("at"))
+        .join(known.hint("merge"), "node").select("node", "text", F.explode("at").alias("at"))
         .select("node", "text", "at.*").groupBy("cluster", "part").applyInPandas(link, "cluster long, node long, root long"),
         "links")
     split = materialize(parts.filter("parts > 1"), "split-clusters")

@@ -229,7 +229,7 @@ def _scored(model: NgramModel, column: pa.Array, room: float) -> pa.Array:
     first = np.r_[True, owner[1:] != owner[:-1]][:len(owner)]
     end = max(1, int(model.exact(np.array([END]))[0]))
     before[first] = end
-    single = (rough + ADDED) / room
+    single = np.minimum(1.0, (rough + ADDED) / room)
     follows = np.minimum(model.count(_pairs(tokens, owner)), np.minimum(before, rough)) / before
     models = np.stack([per_text(np.log10(share * follows + (1 - share) * single)) for share in PAIR_SHARES])
     best = models.max(axis=0)

@@ -68,7 +68,12 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all windows around each anchor that is listed in ``grams``."""
+    """The bytes of all windows around each anchor that is listed in ``grams``.
+
+    If the same bytes were cut out before, from an earlier place, they are
+    repeated for certain: such a slice has no body but an ``end``, and a gram of
+    its own, so that frequent passages don't meet in one task.
+    """
     for batch in batches:
         for part in chunks(batch):
             data, offsets = column_bytes(part.column("text"))
@@ -79,13 +84,20 @@ def _cut_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = lambda g, o: mix(g + mix(o.astype(np.uint64) + np.uint64(1)))
             keep = np.isin(own(grams, owner), own(listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64), of))
             grams, first, last, owner = grams[keep], first[keep], last[keep] + LENGTH, owner[keep]
-            size = last - first
+            slices = mix(span_hash(prefix_hash(data), first, last) + (last - first).astype(np.uint64))
+            ids, place = part.column("id").to_numpy()[owner], first - offsets[owner]
+            order = np.lexsort((place, ids, slices))
+            known = np.zeros(len(order), bool)
+            known[order[1:]] = slices[order[1:]] == slices[order[:-1]]
+            end = pa.array(place + last - first, mask=~known)
+            grams = np.where(known, mix(mix(ids.astype(np.uint64)) + place.astype(np.uint64)), grams)
+            size = np.where(known, 0, last - first)
             at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
             body = pa.Array.from_buffers(pa.binary(), len(size), [
                 None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(data[at])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), part.column("id").take(pa.array(owner)),
-                 pa.array(first - offsets[owner]), body], ["gram", "id", "start", "body"])
+                [pa.array(grams.view(np.int64)), pa.array(ids), pa.array(place), end, body],
+                ["gram", "id", "start", "end", "body"])
 
 
 def _repeated(grams: np.ndarray, ids: pa.Array, starts: np.ndarray, column: pa.Array, seen: np.ndarray):
@@ -117,6 +129,9 @@ def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Needs rows ordered by gram, id and start. Holds a bounded number of windows, and those of one anchor."""
     last, seen = None, np.zeros(0, np.uint64)
     for batch in batches:
+        known = batch.filter(batch.column("end").is_valid())
+        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("id", "start", "end")], ["id", "first", "end"])
+        batch = batch.filter(batch.column("end").is_null())
         step = max(1, WINDOWS_AT_ONCE // 40)
         for k in range(0, batch.num_rows, step):
             part = batch.slice(k, step)
@@ -156,7 +171,7 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     sharing = materialize(whole.join(listed, "id").dropDuplicates(["id"]), "sharing-texts")
 
     spans = (
-        sharing.mapInArrow(_cut_slices, "gram long, id long, start long, body binary")
+        sharing.mapInArrow(_cut_slices, "gram long, id long, start long, end long, body binary")
         .repartition("gram").sortWithinPartitions("gram", "id", "start")
         .mapInArrow(_find_spans, "id long, first long, end long")
         .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
