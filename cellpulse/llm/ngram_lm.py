@@ -168,7 +168,7 @@ def fit_ngrams(docs: DataFrame, text: str = "text") -> NgramModel:
     block = F.pmod(F.shiftrightunsigned("gram", 32), F.lit(blocks)).cast("int")
     rows = (grams.filter(_level("n") >= first)
             .select(block.alias("block"), "gram", (_level("n") - first + 1).alias("level"))
-            .groupBy("block").applyInPandas(_block_bits, "block int, bits binary").toLocalIterator())
+            .groupBy("block").applyInPandas(_block_bits, "block int, bits binary").collect())  # MAX_BLOCKS rows at most
     bits = np.zeros((blocks, (1 << BLOCK_BITS) // 8), np.uint8)
     for row in rows:
         bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
