@@ -203,11 +203,13 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc
     known = texts.withColumnRenamed("id", "node")
     link = _verify(size, percent)
     where = placed.unionByName(leaders)
+    # Only these texts are compared; written once, so that all texts are shuffled no more than once.
+    candidates = materialize(
+        where.groupBy("node").agg(F.collect_set(F.struct("cluster", "part")).alias("at"))
+        .join(known.hint("merge"), "node").select("node", "text", "at"), "candidate-texts")
     links = materialize(
-        where.groupBy("node").agg(F.collect_set(F.struct("cluster", "part", "parts")).alias("at"))
-        .join(known.hint("merge"), "node").select("node", "text", F.explode("at").alias("at"))
-        .select("node", "text", "at.*").groupBy("cluster", "part").applyInPandas(link, "cluster long, node long, root long"),
-        "links")
+        candidates.select("node", "text", F.explode("at").alias("at")).select("node", "text", "at.*")
+        .groupBy("cluster", "part").applyInPandas(link, "cluster long, node long, root long"), "links")
     split = materialize(parts.filter("parts > 1"), "split-clusters")
     if split.isEmpty():
         roots = links.select("node", "root")
@@ -223,7 +225,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc
         again = crossing.unionByName(placed.filter("parts > 1").select("cluster", "node", "part")
                                      .join(crossing.select("cluster", "part").distinct(), ["cluster", "part"], "left_semi"))
         more = (again.groupBy("node").agg(F.collect_set(F.struct("cluster", "part")).alias("at"))
-                .join(known, "node").select("node", "text", F.explode("at").alias("at")).select("node", "text", "at.*")
+                .join(candidates.select("node", "text").hint("merge"), "node")
+                .select("node", "text", F.explode("at").alias("at")).select("node", "text", "at.*")
                 .groupBy("cluster", "part").applyInPandas(link, "cluster long, node long, root long"))
         roots = whole.unionByName(_join_parts(rooted.unionByName(more)).select("node", "root"))
 
