@@ -3,24 +3,29 @@
 ``percentile`` keeps every distinct value of a group in memory, which does
 not survive a group holding a third of all rows. Instead:
 
-1. One aggregate per group gives the count and a Greenwald-Khanna sketch
-   (``percentile_approx``), whose rank error is at most ``n / accuracy``.
-2. The sketch brackets each wanted order statistic between two values; one
-   pass counts, per group, the values below the lower bracket.
-3. Only the values inside the brackets (a few per ten thousand of the
-   group) are ranked with a window, which yields the exact order statistics.
-
-Groups smaller than ``accuracy`` are bracketed by their min and max, so the
-result is exact for them too. Percentiles interpolate linearly between the
-order statistics at position ``p * (n - 1)``, like ``percentile`` does.
+1. Equal values of a group are counted, so repeated ones cost one row.
+2. A sketch (``percentile_approx``) cuts each group's values into a few parts,
+   with narrow ones around the wanted percentiles, and each part is counted.
+   From these exact counts it is known which part holds a wanted position.
+3. Only the values of those parts are put in order. For a large group they are
+   a few per ten thousand of its values.
+
+The result does not depend on the sketch: if a cut is off, a wider part is put
+in order. Rows meet the few figures of their group in ``SPREAD`` tasks, so that
+large groups are never gathered in one. Percentiles interpolate linearly between
+the values at position ``p * (n - 1)``, like ``percentile`` does.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
+SPREAD = 16
 
 
 def exact_percentiles(
@@ -29,6 +34,7 @@ def exact_percentiles(
     value: Column | str,
     probs: dict[str, float],
     accuracy: int = ACCURACY,
+    spread: int = SPREAD,
 ) -> DataFrame:
     """Exact linear-interpolated percentiles of ``value`` per group.
 
@@ -38,55 +44,37 @@ def exact_percentiles(
     """
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*group_cols, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    eps = 1.0 / accuracy
-    margin = 4 * eps
-    names = list(probs)
-    lows = [max(0.0, probs[k] - margin) for k in names]
-    highs = [min(1.0, probs[k] + margin) for k in names]
-    stats = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_q"),
-    )
-    small = F.col("n") < F.lit(accuracy)
-    targets = stats.select(
-        *group_cols, "n",
-        F.explode(F.array(*[
-            F.struct(
-                F.lit(k).alias("name"),
-                F.lit(probs[k]).alias("p"),
-                F.when(small | F.lit(lows[i] <= 0.0), F.col("_min"))
-                .otherwise(F.col("_q")[i]).alias("lo"),
-                F.when(small | F.lit(highs[i] >= 1.0), F.col("_max"))
-                .otherwise(F.col("_q")[len(names) + i]).alias("hi"),
-            )
-            for i, k in enumerate(names)
-        ])).alias("_t"),
-    ).select(*group_cols, "n", "_t.*")
-    pos = F.col("p") * (F.col("n") - 1)
-    targets = targets.select(
-        "*", F.floor(pos).cast("bigint").alias("_k0"), F.ceil(pos).cast("bigint").alias("_k1"),
-        (pos - F.floor(pos)).alias("_frac"),
-    )
-    joined = base.join(targets, group_cols)
-    below = joined.groupBy(*group_cols, "name").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("_below")
-    )
-    cand = joined.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    w = Window.partitionBy(*group_cols, "name").orderBy("_v")
-    ranked = cand.select(*group_cols, "name", "_v", "_k0", "_k1", "_frac",
-                         (F.row_number().over(w) - 1).alias("_r"))
-    ranked = ranked.join(below, [*group_cols, "name"]).withColumn(
-        "_rank", F.col("_r") + F.col("_below")
-    )
-    picked = ranked.groupBy(*group_cols, "name").agg(
-        F.max(F.when(F.col("_rank") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_v1"),
-        F.first("_frac").alias("_frac"),
-    )
-    value_col = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")
-    wide = picked.groupBy(*group_cols).pivot("name", names).agg(F.first(value_col))
-    return stats.select(*group_cols, "n").join(wide, group_cols, "left").select(
-        *group_cols, "n", *names
-    )
+    points = sorted({min(1.0, max(0.0, p + side * 4 / accuracy)) for p in probs.values() for side in (-1, 1)})
+    keys = [*group_cols, "_spot"]
+
+    def everywhere(per_group: DataFrame) -> DataFrame:
+        return per_group.withColumn("_spot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+
+    cuts = base.groupBy(*group_cols).agg(F.percentile_approx("_v", points, accuracy).alias("_cuts"))
+    counts = base.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_spot", F.pmod(F.xxhash64("_v"), F.lit(spread)).cast("int"))
+    part = reduce(add, [(F.col("_v") > F.col("_cuts")[i]).cast("int") for i in range(len(points))])
+    placed = counts.join(everywhere(cuts), keys).select(*keys, "_v", "_c", part.alias("_part"))
+
+    # How many values stand before each part, and in the end all of them.
+    before = [F.coalesce(F.sum(F.when(F.col("_part") < i, F.col("_c"))), F.lit(0)) for i in range(len(points) + 2)]
+    starts = placed.groupBy(*group_cols).agg(F.sum("_c").alias("n"), F.array(*before).alias("_starts"))
+
+    spot = {name: F.lit(p) * (F.col("n") - 1) for name, p in probs.items()}
+    ranks = [edge(at) for at in spot.values() for edge in (F.floor, F.ceil)]
+    first, after = F.col("_starts")[F.col("_part")], F.col("_starts")[F.col("_part") + 1]
+    sought = placed.join(everywhere(starts), keys).filter(reduce(or_, [(k >= first) & (k < after) for k in ranks]))
+
+    order = Window.partitionBy(*group_cols, "_part").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = sought.select(*group_cols, "n", "_v", "_c", (first + F.sum("_c").over(order)).alias("_upto"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    found = ranked.groupBy(*group_cols, "n").agg(
+        *[value_at(F.floor(at)).alias(f"_low_{name}") for name, at in spot.items()],
+        *[value_at(F.ceil(at)).alias(f"_high_{name}") for name, at in spot.items()])
+    return found.select(*group_cols, "n", *[
+        (F.col(f"_low_{name}") + (F.col(f"_high_{name}") - F.col(f"_low_{name}")) * (at - F.floor(at))).alias(name)
+        for name, at in spot.items()])
