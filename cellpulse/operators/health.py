@@ -108,6 +108,25 @@ def training_table(
     )
 
 
+def cycle_efficiency(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
+    """Charge and energy that each cycle's discharge returned, as shares of what its charge took in.
+
+    Cycles need samples of both phases. A share is null if a side is missing
+    or nothing was taken in; it may exceed 1.
+    """
+    i = F.col("current_ma")
+    phases = {"charge": i > threshold_ma, "discharge": i < -threshold_ma}
+    both = _cycles(tel).groupBy(*CYCLE_KEY).agg(
+        *[F.max(F.when(rows, F.col(value))).alias(f"{phase}_{unit}")
+          for value, unit in (("capacity_mah", "mah"), ("energy_mwh", "mwh")) for phase, rows in phases.items()],
+        *[F.count_if(rows).alias(f"_n_{phase}") for phase, rows in phases.items()],
+    ).filter("_n_charge > 0 and _n_discharge > 0").drop("_n_charge", "_n_discharge")
+    return both.withColumns({
+        "coulombic_efficiency": F.try_divide("discharge_mah", "charge_mah"),
+        "energy_efficiency": F.try_divide("discharge_mwh", "charge_mwh"),
+    })
+
+
 def rated_power(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
     """Peak discharge power per OEM and the fleet-wide peak (the SOP denominator)."""
     per_oem = tel.filter(F.col("current_ma") < -threshold_ma).groupBy("oem").agg(

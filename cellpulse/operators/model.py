@@ -19,6 +19,7 @@ from cellpulse.config import (
 
 TARGETS = ["soh", "sop"]
 CYCLES_PER_BLOCK = 100_000
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 50_000
 
 
 def _complete(c: list[str]):
@@ -94,7 +95,12 @@ def assign_folds(train: DataFrame, oem: str, k: int = FOLDS) -> DataFrame:
     return pos.select(*CYCLE_KEY, fold.cast("int").alias("fold"))
 
 
-def training_frame(train: DataFrame, oem: str, k: int = FOLDS, partitions: int = 8) -> DataFrame:
+def partitions_for(rows: int) -> int:
+    """How many partitions a training frame of ``rows`` cycles gets; the same for every run over the same table."""
+    return max(LEAST_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
+
+
+def training_frame(train: DataFrame, oem: str, k: int = FOLDS, partitions: int = LEAST_PARTITIONS) -> DataFrame:
     """Complete rows of the OEM with fold, feature vector and labels.
 
     The rows are hash-partitioned by cycle and sorted, so a seeded forest

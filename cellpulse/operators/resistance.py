@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.config import CELL_KEY, MAX_OHM, MIN_OHM, REST_MA, THRESHOLD_MA, materialize
+from cellpulse.config import CELL_KEY, CYCLE_KEY, MAX_OHM, MIN_OHM, REST_MA, THRESHOLD_MA, materialize
 from cellpulse.functions.physics import dcir_parts
 from cellpulse.operators.quantiles import exact_percentiles
 from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous
@@ -49,6 +49,18 @@ def cell_dcir(valid: DataFrame) -> DataFrame:
     return med.select(*CELL_KEY, F.col("n").alias("n_edges"), "dcir_ohm")
 
 
+def dcir_growth(valid: DataFrame) -> DataFrame:
+    """Median resistance of each cell in each cycle, and relative to the cell's first measured cycle.
+
+    Edges without a cycle id are left out.
+    """
+    medians = exact_percentiles(valid.filter(F.col("cycle_id").isNotNull()), CYCLE_KEY, "dcir_ohm", {"dcir_ohm": 0.5})
+    medians = materialize(medians, "cycle_resistance")
+    first = medians.groupBy(*CELL_KEY).agg(F.min_by("dcir_ohm", "cycle_id").alias("_first"))
+    return medians.join(first, CELL_KEY).select(
+        *CYCLE_KEY, F.col("n").alias("n_edges"), "dcir_ohm", (F.col("dcir_ohm") / F.col("_first")).alias("growth"))
+
+
 def cell_capacity(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
     """Each cell's largest capacity reading on any discharge sample (its best cycle)."""
     d = tel.filter(F.col("cell_id").isNotNull() & (F.col("current_ma") < -threshold_ma))

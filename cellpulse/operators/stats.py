@@ -78,37 +78,25 @@ def fleet_inventory(tel: DataFrame) -> DataFrame:
     )
 
 
-def fleet_inventory_approx(tel: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def fleet_inventory_approx(tel: DataFrame, log_entries: int = 14) -> DataFrame:
     """Like :func:`fleet_inventory`, with sketch-based distinct cells and cycles.
 
-    Cells and cycles are counted with HyperLogLog++ (relative error about
-    ``rsd``). OEMs whose estimate is below ``exact_below`` are recounted
-    exactly, so small counts are exact; only those OEMs' keys are deduplicated.
+    A theta sketch keeps up to ``2**log_entries`` keys: up to there its count is
+    exact, beyond it the error is about one percent (with the default).
     """
     both = F.col("cell_id").isNotNull() & F.col("cycle_id").isNotNull()
-    est = tel.groupBy("oem").agg(
+
+    def distinct(key):
+        return F.theta_sketch_estimate(F.theta_sketch_agg(key, log_entries))
+
+    return tel.groupBy("oem").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("cell_id", rsd).alias("_cells"),
-        F.approx_count_distinct(F.when(both, F.xxhash64("cell_id", "cycle_id")), rsd)
-        .alias("_cycles"),
+        distinct(F.col("cell_id")).alias("n_cells"),
+        distinct(F.when(both, F.xxhash64("cell_id", "cycle_id"))).alias("n_cycles"),
         F.countDistinct("source_file").alias("n_files"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    small = est.filter((F.col("_cells") < exact_below) | (F.col("_cycles") < exact_below)).select("oem")
-    exact = tel.join(small, "oem", "left_semi").groupBy("oem").agg(
-        F.countDistinct("cell_id").alias("_x_cells"),
-        F.countDistinct("cell_id", "cycle_id").alias("_x_cycles"),
-    )
-    j = est.join(exact, "oem", "left")
-    return j.select(
-        "oem", "n_rows",
-        F.when(F.col("_cells") < exact_below, F.col("_x_cells")).otherwise(F.col("_cells"))
-        .alias("n_cells"),
-        F.when(F.col("_cycles") < exact_below, F.col("_x_cycles")).otherwise(F.col("_cycles"))
-        .alias("n_cycles"),
-        "n_files", "first_ts", "last_ts",
-    )
 
 
 QUALITY_COLUMNS = ["ts_text", "voltage_mv", "current_ma", "power_w", *ID_COLUMNS,

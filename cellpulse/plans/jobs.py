@@ -23,7 +23,7 @@ from cellpulse.operators.health import training_table
 from cellpulse.operators.reports import box_outliers, box_stats, energy_scatter, parity_table, performance_map
 from cellpulse.operators.resistance import cell_metrics
 from cellpulse.operators.stats import pearson, telemetry_quality_report
-from cellpulse.sources.cycler import load_fleet, type_text_fields
+from cellpulse.sources.cycler import load_fleet, load_fleet_csv, type_text_fields
 from cellpulse.sources.raw_logs import (
     LINE_KEY, merge_raw_logs, reconcile_row_counts, repair_tab_shift, require_balanced,
 )
@@ -121,13 +121,27 @@ def identify_energy_column(
 
 
 def compare_oems(samples: DataFrame, sources: DataFrame, out_dir: str) -> DataFrame:
-    """Measure every configured OEM's cells and write the comparison tables.
+    """Measure every configured OEM's cells and write the comparison tables."""
+    return compare_telemetry(load_fleet(samples, sources), out_dir)
 
-    Cell metrics are written once and read back; the box statistics,
-    outlier cells and performance map are computed from those rows.
+
+def compare_csv_exports(spark: SparkSession, folders: dict[str, str], out_dir: str) -> DataFrame:
+    """The comparison of :func:`compare_oems`, from one folder of CSV exports per OEM.
+
+    Missing folders are warned about and skipped; if all are missing the job
+    fails. Returns the box statistics of capacity and resistance.
     """
-    spark = samples.sparkSession
-    tel = load_fleet(samples, sources)
+    compare_telemetry(load_fleet_csv(spark, folders), out_dir)
+    return spark.read.parquet(f"{out_dir}/box_stats")
+
+
+def compare_telemetry(tel: DataFrame, out_dir: str) -> DataFrame:
+    """Write cell metrics, box statistics, outlier cells and performance map of ``tel`` below ``out_dir``.
+
+    Cell metrics are written once and read back; the other tables are
+    computed from those rows. Returns the cell metrics.
+    """
+    spark = tel.sparkSession
     write_table(cell_metrics(tel), f"{out_dir}/cell_metrics")
     cells = spark.read.parquet(f"{out_dir}/cell_metrics")
     write_table(box_stats(cells), f"{out_dir}/box_stats")
@@ -148,7 +162,7 @@ def prepare_training(tel: DataFrame, out_dir: str, oem: str = DEFAULT_OEM, k: in
         log.warning("%d training rows of %s have a null feature or label; left out",
                     check["n_incomplete"], oem)
     write_table(M.check_trainable(train, oem, k), f"{out_dir}/trainable_check")
-    return M.training_frame(train, oem, k)
+    return M.training_frame(train, oem, k, M.partitions_for(check["n_rows"]))
 
 
 def fit_and_save(frame: DataFrame, label: str, out_dir: str, **params) -> RandomForestRegressionModel:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.config import DEFAULT_OEM, FOLDS, materialize, scratch_path
 from cellpulse.functions.parsing import parse_day_first_ts
+from cellpulse.operators import audit as A
 from cellpulse.operators import health as H
 from cellpulse.operators import model as M
 from cellpulse.operators import reports as RP
@@ -123,6 +124,11 @@ def cell_dcir(spark, d):
     return R.cell_dcir(materialize(R.valid_edges(_tel(spark, d)), "valid_edges"))
 
 
+def dcir_growth(spark, d):
+    """Median resistance per cell and cycle, and its growth since the cell's first measured cycle."""
+    return R.dcir_growth(materialize(R.valid_edges(_tel(spark, d)), "valid_edges"))
+
+
 def cell_capacity(spark, d):
     return R.cell_capacity(_tel(spark, d))
 
@@ -171,6 +177,11 @@ def capacity_fade(spark, d):
     return H.capacity_fade(H.discharge_targets(_tel(spark, d)))
 
 
+def cycle_efficiency(spark, d):
+    """Charge and energy returned by each cycle's discharge as shares of what its charge took in."""
+    return H.cycle_efficiency(_tel(spark, d))
+
+
 def training_table(spark, d):
     return H.training_table(_tel(spark, d))
 
@@ -211,6 +222,21 @@ def telemetry_quality_report(spark, d):
     return S.telemetry_quality_report(cycler_samples(spark, d))
 
 
+def late_lines_report(spark, d):
+    """How many lines of each export file are out of time order, and by how much."""
+    return A.late_lines_report(_tel(spark, d))
+
+
+def duplicate_records(spark, d):
+    """Records logged more than once with identical values, and the lines they stand on."""
+    return A.duplicate_records(cycler_samples(spark, d))
+
+
+def cross_file_rows(spark, d):
+    """Rows that landed in another export file than nearly all rows of their cell."""
+    return A.cross_file_rows(cycler_samples(spark, d))
+
+
 def energy_scatter(spark, d, oem: str = DEFAULT_OEM):
     return RP.energy_scatter(_tel(spark, d), oem)
 

@@ -26,7 +26,8 @@ def test_sf001(spark, tables, name):
 ODD = ["parse_telemetry", "capacity_fade", "previous_sample", "integrate_energy", "order_samples",
        "cell_metrics", "training_table", "telemetry_quality_report", "fleet_inventory",
        "repair_tab_shift", "reconcile_row_counts", "raw_logs_cell_metrics", "box_stats",
-       "signal_correlation"]
+       "signal_correlation", "dcir_growth", "cycle_efficiency", "late_lines_report", "duplicate_records",
+       "cross_file_rows", "energy_capacity_ratio"]
 
 
 @pytest.mark.parametrize("name", ODD)
