@@ -127,6 +127,40 @@ def cycle_efficiency(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> Data
     })
 
 
+def charge_phases(tel: DataFrame, threshold_ma: float = THRESHOLD_MA, constant: float = 0.95) -> DataFrame:
+    """Time and capacity of each cycle's charge at constant current, and what the constant-voltage rest added.
+
+    Current counts as constant while it is at least ``constant`` times the
+    cycle's largest.
+    """
+    charge = _cycles(tel).filter(F.col("current_ma") > threshold_ma)
+    peak = charge.groupBy(*CYCLE_KEY).agg((constant * F.max("current_ma")).alias("_least"))
+    steady = F.col("current_ma") >= F.col("_least")
+    parts = {"time_min": "test_time_min", "capacity_mah": "capacity_mah"}
+    return charge.join(peak, CYCLE_KEY).groupBy(*CYCLE_KEY).agg(*[
+        c for name, value in parts.items() for c in (
+            F.max(F.when(steady, F.col(value))).alias(f"cc_{name}"),
+            (F.max(value) - F.max(F.when(steady, F.col(value)))).alias(f"cv_{name}"))
+    ]).select(*CYCLE_KEY, "cc_time_min", "cv_time_min", "cc_capacity_mah", "cv_capacity_mah")
+
+
+def forecast_end_of_life(health: DataFrame, end_soh: float = 0.8) -> DataFrame:
+    """Per cell: the cycle at which the straight line through its state of health falls to ``end_soh``.
+
+    ``health`` has one row per cycle with ``soh``. A cell's last cycle may be
+    unfinished and is left out. Without fade, or with fewer than two cycles,
+    there is no forecast.
+    """
+    last = health.groupBy(*CELL_KEY).agg(F.max("cycle_id").alias("last_cycle"))
+    used = health.join(last, CELL_KEY).withColumn("_y", F.when(F.col("cycle_id") < F.col("last_cycle"), F.col("soh")))
+    fit = used.groupBy(*CELL_KEY, "last_cycle").agg(
+        F.count("_y").alias("n_cycles"), F.regr_slope("_y", "cycle_id").alias("_slope"),
+        F.regr_intercept("_y", "cycle_id").alias("_start"))
+    return fit.withColumn("soh_slope", F.when(F.col("n_cycles") > 1, F.col("_slope"))).select(
+        *CELL_KEY, "last_cycle", "n_cycles", "soh_slope",
+        F.when(F.col("soh_slope") < -1e-9, (end_soh - F.col("_start")) / F.col("soh_slope")).alias("eol_cycle"))
+
+
 def rated_power(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
     """Peak discharge power per OEM and the fleet-wide peak (the SOP denominator)."""
     per_oem = tel.filter(F.col("current_ma") < -threshold_ma).groupBy("oem").agg(

@@ -182,6 +182,16 @@ def cycle_efficiency(spark, d):
     return H.cycle_efficiency(_tel(spark, d))
 
 
+def charge_phases(spark, d):
+    """Each cycle's charge split at the change from constant current to constant voltage."""
+    return H.charge_phases(_tel(spark, d))
+
+
+def forecast_end_of_life(spark, d):
+    """The cycle at which each cell's state of health falls to 80 percent."""
+    return H.forecast_end_of_life(H.state_of_health(H.discharge_targets(_tel(spark, d))))
+
+
 def training_table(spark, d):
     return H.training_table(_tel(spark, d))
 

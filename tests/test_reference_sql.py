@@ -27,7 +27,7 @@ ODD = ["parse_telemetry", "capacity_fade", "previous_sample", "integrate_energy"
        "cell_metrics", "training_table", "telemetry_quality_report", "fleet_inventory",
        "repair_tab_shift", "reconcile_row_counts", "raw_logs_cell_metrics", "box_stats",
        "signal_correlation", "dcir_growth", "cycle_efficiency", "late_lines_report", "duplicate_records",
-       "cross_file_rows", "energy_capacity_ratio"]
+       "cross_file_rows", "energy_capacity_ratio", "charge_phases", "forecast_end_of_life"]
 
 
 @pytest.mark.parametrize("name", ODD)
