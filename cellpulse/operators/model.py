@@ -137,6 +137,15 @@ def predict(model: RandomForestRegressionModel, frame: DataFrame, label: str) ->
     )
 
 
+def grade(features: DataFrame, models: dict[str, RandomForestRegressionModel]) -> DataFrame:
+    """One column ``<label>_pred`` per model for every cycle; null where a feature is null."""
+    scored = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep").transform(features)
+    for label, model in models.items():
+        scored = model.setPredictionCol(f"{label}_pred").transform(scored)
+    return scored.select(*CYCLE_KEY, *[F.when(_complete(FEATURE_COLUMNS), F.col(f"{label}_pred")).alias(f"{label}_pred")
+                                       for label in models])
+
+
 def out_of_fold_predict(frame: DataFrame, k: int = FOLDS, **params) -> DataFrame:
     """Predict every row once per target with a forest that never saw its fold."""
     parts = []

@@ -19,7 +19,7 @@ from cellpulse.config import (
     CELL_KEY, CYCLER_COLUMNS, DEFAULT_OEM, FOLDS, SAMPLE_N, SAMPLE_SEED, TELEMETRY_COLUMNS,
 )
 from cellpulse.operators import model as M
-from cellpulse.operators.health import training_table
+from cellpulse.operators.health import charge_features, training_table
 from cellpulse.operators.reports import box_outliers, box_stats, energy_scatter, parity_table, performance_map
 from cellpulse.operators.resistance import cell_metrics
 from cellpulse.operators.stats import pearson, telemetry_quality_report
@@ -196,3 +196,25 @@ def estimate_health(tel: DataFrame, out_dir: str, oem: str = DEFAULT_OEM, k: int
     finally:
         frame.unpersist()
     return read_metrics_csv(spark, f"{out_dir}/cv_metrics", CV_SCHEMA)
+
+
+def grade_intake(tel: DataFrame, lines: DataFrame, out_dir: str, oem: str = DEFAULT_OEM, **params) -> DataFrame:
+    """Predict health and power of newly delivered cells from how they charge.
+
+    The forests are fitted on the complete cycles that ``tel`` has of the OEM;
+    too few of them raise ValueError. ``lines`` are the raw logs of the
+    delivery, of which only the charging samples count. Returns one row per
+    charged cycle, written to ``{out_dir}/grades``; a cycle that lacks a
+    feature, such as one with a single sample, has null predictions.
+    """
+    spark = tel.sparkSession
+    intake = raw_telemetry(repair_tab_shift(lines.filter(F.col("oem") == oem)))
+    write_table(charge_features(intake), f"{out_dir}/charge_features")
+    frame = prepare_training(tel, out_dir, oem).cache()
+    try:
+        graded = M.grade(spark.read.parquet(f"{out_dir}/charge_features"),
+                         {label: fit_and_save(frame, label, out_dir, **params) for label in M.TARGETS})
+        write_table(graded, f"{out_dir}/grades")
+    finally:
+        frame.unpersist()
+    return spark.read.parquet(f"{out_dir}/grades")

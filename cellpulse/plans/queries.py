@@ -346,6 +346,11 @@ def estimate_health(spark, d):
     return J.estimate_health(_tel(spark, d), scratch_path(spark, "estimate_health"))
 
 
+def grade_intake(spark, d):
+    """Predicted health and power of every charged cycle in the raw logs, from charging data alone."""
+    return J.grade_intake(_tel(spark, d), raw_log_lines(spark, d), scratch_path(spark, "grade_intake"))
+
+
 # --- whole jobs and sinks ----------------------------------------------------------
 
 def identify_energy_column(spark, d):
