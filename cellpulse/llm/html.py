@@ -96,6 +96,9 @@ class _Blocks(HTMLParser):
             self.flush()
         self.close_last({tag})
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # what stands between <![ and > is no text, whatever it says
+
     def handle_data(self, data):
         if not self.skip:
             self.text.append(data)
@@ -113,41 +116,48 @@ def _costs(text: str, linked: int, hint: int) -> tuple[float, float]:
 def minimum_cut(keep: list[float], drop: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
     """Labels with the least sum of costs: True costs ``drop``, False ``keep``, and a tie its weight if it is cut.
 
-    Augments along shortest paths from nodes with flow left to give to nodes
-    that can still take some. Nodes that flow can still reach are True.
+    Each node with flow left to give sends it along shortest paths to nodes that
+    can still take some. Once it reaches none, all it reaches is True for good:
+    no later path can lead through there, so long pages take little more than
+    one short search for each block.
     """
     left = [k - d for k, d in zip(keep, drop)]
     room: list[dict[int, float]] = [{} for _ in left]
     for (a, b), w in ties.items():
         room[a][b] = room[a].get(b, 0) + w
         room[b][a] = room[b].get(a, 0) + w
+    labels = [False] * len(left)
 
-    def search(sources):
-        came, queue = dict.fromkeys(sources, -1), deque(sources)
+    def search(source):
+        came, queue = {source: -1}, deque([source])
         while queue:
             a = queue.popleft()
             for b, w in room[a].items():
-                if w > 1e-9 and b not in came:
+                if w > 1e-9 and b not in came and not labels[b]:
                     came[b] = a
                     if left[b] < -1e-9:
                         return b, came
                     queue.append(b)
         return None, came
 
-    while True:
-        end, came = search([k for k, x in enumerate(left) if x > 1e-9])
-        if end is None:
-            return [k in came for k in range(len(left))]
-        path, at = [], end
-        while came[at] >= 0:
-            path.append((came[at], at))
-            at = came[at]
-        flow = min(left[at], -left[end], *[room[a][b] for a, b in path])
-        left[at] -= flow
-        left[end] += flow
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+    for source in range(len(left)):
+        while left[source] > 1e-9 and not labels[source]:
+            end, came = search(source)
+            if end is None:
+                for k in came:
+                    labels[k] = True
+                break
+            path, at = [], end
+            while came[at] >= 0:
+                path.append((came[at], at))
+                at = came[at]
+            flow = min(left[source], -left[end], *[room[a][b] for a, b in path])
+            left[source] -= flow
+            left[end] += flow
+            for a, b in path:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return labels
 
 
 def main_text(html: str | None) -> str:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +79,25 @@ def test_main_text():
     assert [html.main_text(x) for x in (None, "", "<", "<nav>x</nav>")] == ["", "", html.main_text("<"), ""]
 
 
+def test_odd_and_long_pages():
+    assert html.main_text("<article><p>One<![foo]><![ ]> and two.<![endif]--><p>Three.") == "One and two.\nThree."
+    blocks = [f"Block {k} " + "of text " * (k % 40) for k in range(20_000)]
+    assert html.main_text("<main><p>" + "<p>".join(blocks)).split("\n") == [b.strip() for b in blocks]
+
+
+def test_minimum_cut_equals_all_labellings():
+    rng = random.Random(2)
+    for n in [*range(1, 8)] * 30:
+        keep, drop = ([rng.randrange(9) / 2 for _ in range(n)] for _ in range(2))
+        ties = {(a, b): rng.randrange(1, 5) / 2 for a in range(n) for b in range(a + 1, n) if rng.random() < 0.4}
+
+        def cost(labels):
+            return (sum(d if x else k for x, k, d in zip(labels, keep, drop))
+                    + sum(w for (a, b), w in ties.items() if labels[a] != labels[b]))
+
+        assert cost(html.minimum_cut(keep, drop, ties)) == min(map(cost, product([False, True], repeat=n)))
+
+
 def test_languages(spark):
     sample = {"en": "the weather with that thing", "de": "und schöne nicht wirklich durch", "fr": "les eaux qui étaient toujours",
               "es": "los niños años también según"}
