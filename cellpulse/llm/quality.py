@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs keep the share of wrongly rejected texts under control.
 
-Each rule rejects texts in which one measured share is too high. Its cutoff is
-chosen per stratum from labelled texts: a cutoff counts as safe only if an exact
-binomial test shows that it rejects few good texts, with the error
-probability divided over all tests.
+Each rule rejects texts in which one measured share is too high. The cutoffs of
+all rules are chosen together, per stratum, from labelled texts: they count as
+safe only if an exact binomial test shows that they reject few good texts, with
+the error probability divided over the strata.
 """
 
 from __future__ import annotations
@@ -94,35 +94,64 @@ def _allowed(n: Column, risk: float, error: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.ceil(n * risk).cast("long")), start, add)["most"]
 
 
+def _tightening(bad: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, ...]]:
+    """Joint settings from the loosest to the strictest: for each rule, how many of the cutoffs are passed.
+
+    ``bad`` has, for each kind of bad text, the first setting of each rule that
+    rejects it, and their number. Each step tightens the rule that rejects the
+    most further bad texts for each cutoff passed; steps that reject none are left out.
+    """
+    steps = [(0,) * len(RULES)]
+    while True:
+        now = steps[-1]
+        bad = [(first, n) for first, n in bad if all(f > at for f, at in zip(first, now))]
+        gains = []
+        for rule, at in enumerate(now):
+            for to in range(at + 1, len(CUTOFFS) + 1):
+                more = sum(n for first, n in bad if first[rule] <= to)
+                gains.append((more / (to - at), -to, -rule))
+        gain, to, rule = max(gains, default=(0, 0, 0))
+        if not gain:
+            return steps
+        steps.append(tuple(-to if k == -rule else at for k, at in enumerate(now)))
+
+
 def safe_cutoffs(labelled: DataFrame, stratum: str, risk: float = RISK, error: float = ERROR) -> DataFrame:
     """One row per stratum and one column per rule: the cutoff above which the rule rejects.
 
-    ``labelled`` has measured texts with a boolean column ``good``. For each
-    rule the cutoffs are tested from the loosest to the strictest and the tests
-    end at the first that fails, which needs no correction; the error is
-    divided by the number of rules and strata, the risk by the number of
-    rules. Of the safe cutoffs the one that best separates bad from good texts
-    is taken, the loosest of equals. Without enough good texts a rule has no
-    cutoff (null) and rejects nothing.
+    ``labelled`` has measured texts with a boolean column ``good``. Joint
+    settings of all rules are tested from the loosest to the strictest by the
+    good texts that they reject together, and the tests end at the first that
+    fails. Only bad texts decide on the order of the settings, so this needs no
+    correction; the error is divided by the number of strata. Of the safe settings
+    the one that best separates bad from good texts is taken, the loosest of
+    equals. A rule that it does not use has no cutoff (null) and rejects nothing;
+    without enough good texts (about 220 with four strata) this holds for all.
     """
-    cases = labelled.select(F.col(stratum).alias("stratum"), "good",
-                            *[F.coalesce(share(), F.lit(0.0)).alias(rule) for rule, share in RULES.items()])
-    over = lambda rule, cut, good: F.count_if((F.col(rule) > cut) & (F.col("good") == good))
-    counts = cases.groupBy("stratum").agg(
+    cuts = sorted(CUTOFFS, reverse=True)
+    passed = lambda share: F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut >= F.coalesce(share, F.lit(0.0)))) + 1
+    cases = materialize(labelled.select(F.col(stratum).alias("stratum"), "good", *[
+        passed(share()).alias(rule) for rule, share in RULES.items()]), "labelled-texts")
+    # At most one row per combination of cutoffs.
+    bad = cases.filter(~F.col("good")).groupBy(*RULES).count().collect()
+    steps = _tightening([(tuple(r[rule] for rule in RULES), r["count"]) for r in bad])
+    short_of = lambda rule, settings: F.size(F.filter(F.array(*map(F.lit, settings)), lambda at: at < F.col(rule)))
+    first = F.least(*map(short_of, RULES, zip(*steps)))
+    over = lambda k, good: F.count_if((F.col("first") <= k) & (F.col("good") == good))
+    setting = lambda s: [F.lit(cuts[at - 1] if at else None).cast("double").alias(rule) for rule, at in zip(RULES, s)]
+    counts = cases.withColumn("first", first).groupBy("stratum").agg(
         F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"),
-        *[F.array(*[F.struct(F.lit(cut).alias("cut"), over(rule, cut, True).alias("good"), over(rule, cut, False).alias("bad"))
-                    for cut in sorted(CUTOFFS, reverse=True)]).alias(rule) for rule in RULES])
+        F.array(*[F.struct(F.lit(-k).alias("order"), over(k, True).alias("good"), over(k, False).alias("bad"), *setting(s))
+                  for k, s in enumerate(steps)]).alias("steps"))
     strata = F.count(F.lit(1)).over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     allowed = counts.withColumn("n_strata", strata).withColumn(
-        "allowed", _allowed(F.col("n_good"), risk / len(RULES), error / len(RULES) / F.col("n_strata")))
-
-    def best(rule: str) -> Column:
-        # False rejections only grow from the loosest cutoff on, so those that pass are the first ones.
-        safe = F.filter(F.col(rule), lambda x: x["good"] <= F.col("allowed"))
-        gain = lambda x: F.coalesce(F.try_divide(x["bad"], F.col("n_bad")), F.lit(0.0)) - F.try_divide(x["good"], F.col("n_good"))
-        return F.array_max(F.transform(safe, lambda x: F.struct(gain(x).alias("gain"), x["cut"].alias("cut"))))["cut"]
-
-    return allowed.select("stratum", *[best(rule).alias(f"{rule}_cutoff") for rule in RULES])
+        "allowed", _allowed(F.col("n_good"), risk, error / F.col("n_strata")))
+    # False rejections only grow from the loosest setting on, so those that pass are the first ones.
+    safe = F.filter("steps", lambda x: x["good"] <= F.col("allowed"))
+    gain = lambda x: F.coalesce(F.try_divide(x["bad"], F.col("n_bad")), F.lit(0.0)) - F.try_divide(x["good"], F.col("n_good"))
+    best = F.array_max(F.transform(safe, lambda x: F.struct(gain(x).alias("gain"), x["order"].alias("order"), x.alias("step"))))
+    return allowed.withColumn("best", best["step"]).select(
+        "stratum", *[F.col(f"best.{rule}").alias(f"{rule}_cutoff") for rule in RULES])
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", doc_id: str = "doc_id", text: str = "text",
@@ -141,11 +170,12 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", doc_i
         .drop("text"), "quality-counts")
     good = (labels.select(F.col(doc_id).alias("doc_id"), F.col("quality").cast("int").alias("quality"))
             .dropna().groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
-    cutoffs = (safe_cutoffs(measured.join(good, "doc_id"), "stratum", risk, error)
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    # Bad texts that fail already need no cutoff.
+    cutoffs = (safe_cutoffs(measured.join(good, "doc_id").filter(F.col("good") | ~failed), "stratum", risk, error)
                .withColumnRenamed("stratum", "cutoffs_of"))
     judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("cutoffs_of")), "left").drop("cutoffs_of")
     rejected = F.lit(False)
     for rule, share in RULES.items():
         rejected = rejected | F.coalesce(share() > F.col(f"{rule}_cutoff"), F.lit(False))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~rejected)

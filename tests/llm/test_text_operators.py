@@ -57,6 +57,15 @@ def test_cutoffs_need_proof_and_keep_good_texts(spark):
     assert got == {"en": 0.4, "fr": None, None: None}
 
 
+def test_rules_are_proven_together(spark):
+    # 250 good texts prove a joint risk of 2 % for one stratum, but not a quarter of it for each rule.
+    rows = [("en", True, 0, 0)] * 250 + [("en", False, 50, 0)] * 9 + [("en", False, 0, 30)] * 5 + [("fr", True, 0, 0)] * 50
+    cases = spark.createDataFrame(rows, "s string, good boolean, n_symbols long, n_capitals long").withColumns(
+        {c: F.lit(100) for c in ("word_chars", "n_words", "n_lines")} | {c: F.lit(0) for c in ("n_dup_lines", "n_repeat_words")})
+    got = {r["stratum"]: tuple(r)[1:] for r in quality.safe_cutoffs(cases, "s").collect()}
+    assert got == {"en": (0.4, 0.2, None, None), "fr": (None,) * 4}
+
+
 def test_benchmark_passages(spark, made_up):
     item, short = made_up(14), "one two three"
     bench = spark.createDataFrame([("b", item), ("a", short), ("n", None), (None, "")], "item_id string, text string")
