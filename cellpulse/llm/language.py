@@ -166,6 +166,11 @@ def _predict(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndar
     return names.tolist(), score
 
 
+def has_letters(text: str = "text") -> Column:
+    """True for texts with a letter, so that a language can be told; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add lang_pred and score (0 to 1) to every row of ``docs``, from the text alone.
 
@@ -184,7 +189,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, text: str = "text") -
                 [pa.array(names, pa.string()), pa.array(np.concatenate([*scores, []]), pa.float64())], ["lang", "score"])
 
     def known(value: Column, other) -> Column:
-        return F.when(F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)), value).otherwise(F.lit(other))
+        return F.when(has_letters(text), value).otherwise(F.lit(other))
 
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

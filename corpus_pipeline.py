@@ -16,9 +16,13 @@ from cellpulse.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text has no letters, so that no language can be told."""
-    found = language.detect_language(docs, language.fit_languages(docs))
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Drop documents whose text has no letters, and fill in the language where it is missing.
+
+    The language is learned from the documents that have one. If none has, it stays null.
+    """
+    found = language.detect_language(docs, language.fit_languages(docs)).filter(language.has_letters())
+    told = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", told)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellpulse.llm import decontaminate, html, language, licenses, mixing, quality, tokens
 
 ODD = [None, "", " \n", "a", "A b", "x" * 50_000, "é 　ß \x0b b", "▁ a  b ▁▁", "<s> </s><unk>", "a\nb\r\n\ta "]
@@ -127,6 +128,14 @@ def test_licences(spark, made_up):
     assert got == {(11, "MIT"), (12, "GPL-3.0")}
 
 
+def test_language_stage_keeps_unlabelled_texts(spark):
+    docs = spark.createDataFrame([(1, "the weather with that thing", "en"), (2, "the other weather", None), (3, "12 !?", "en")],
+                                 "doc_id long, text string, lang string")
+    stage = lambda d: {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, d, "").collect()}
+    assert stage(docs) == {1: "en", 2: "en"}
+    assert stage(docs.withColumn("lang", F.lit(None).cast("string"))) == {1: None, 2: None}
+
+
 @pytest.mark.parametrize("n", [0, 1, 400])
 def test_mix_reaches_its_targets(spark, made_up, n):
     rows = [(k, made_up(1 + k % 7) if k % 50 else None, [None, "a", "b", "c"][min(3, k % 9)], 1) for k in range(n)]
