@@ -15,7 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -85,22 +85,23 @@ def _cut_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = np.isin(own(grams, owner), own(listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64), of))
             grams, first, last, owner = grams[keep], first[keep], last[keep] + LENGTH, owner[keep]
             slices = mix(span_hash(prefix_hash(data), first, last) + (last - first).astype(np.uint64))
-            ids, place = part.column("id").to_numpy()[owner], first - offsets[owner]
-            order = np.lexsort((place, ids, slices))
+            ids, ties = (part.column(c).to_numpy()[owner] for c in ("id", "tie"))
+            place = first - offsets[owner]
+            order = np.lexsort((place, ties, ids, slices))
             known = np.zeros(len(order), bool)
             known[order[1:]] = slices[order[1:]] == slices[order[:-1]]
             end = pa.array(place + last - first, mask=~known)
-            grams = np.where(known, mix(mix(ids.astype(np.uint64)) + place.astype(np.uint64)), grams)
+            grams = np.where(known, mix(mix((ids ^ ties).astype(np.uint64)) + place.astype(np.uint64)), grams)
             size = np.where(known, 0, last - first)
             at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
             body = pa.Array.from_buffers(pa.binary(), len(size), [
                 None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(data[at])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), pa.array(ids), pa.array(place), end, body],
-                ["gram", "id", "start", "end", "body"])
+                [pa.array(grams.view(np.int64)), pa.array(ids), pa.array(ties), pa.array(place), end, body],
+                ["gram", "id", "tie", "start", "end", "body"])
 
 
-def _repeated(grams: np.ndarray, ids: pa.Array, starts: np.ndarray, column: pa.Array, seen: np.ndarray):
+def _repeated(grams: np.ndarray, owners: list[pa.Array], starts: np.ndarray, column: pa.Array, seen: np.ndarray):
     """Spans of windows that came before, in rows ordered by anchor and place; and the last anchor's windows."""
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
@@ -120,65 +121,73 @@ def _repeated(grams: np.ndarray, ids: pa.Array, starts: np.ndarray, column: pa.A
     first = np.flatnonzero(new)
     begin, end = hit[first], hit[np.r_[first[1:] - 1, len(hit) - 1][:len(first)]]
     spans = pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(row[begin])), pa.array(starts[row[begin]] + within[begin]),
-         pa.array(starts[row[end]] + within[end] + LENGTH)], ["id", "first", "end"])
+        [*[x.take(pa.array(row[begin])) for x in owners], pa.array(starts[row[begin]] + within[begin]),
+         pa.array(starts[row[end]] + within[end] + LENGTH)], ["id", "tie", "first", "end"])
     return spans, windows[grams[row] == grams[-1]]
 
 
 def _find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Needs rows ordered by gram, id and start. Holds a bounded number of windows, and those of one anchor."""
+    """Needs rows ordered by gram, id, tie and start. Holds a bounded number of windows, and those of one anchor."""
     last, seen = None, np.zeros(0, np.uint64)
     for batch in batches:
         known = batch.filter(batch.column("end").is_valid())
-        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("id", "start", "end")], ["id", "first", "end"])
+        yield pa.RecordBatch.from_arrays([known.column(c) for c in ("id", "tie", "start", "end")],
+                                         ["id", "tie", "first", "end"])
         batch = batch.filter(batch.column("end").is_null())
         step = max(1, WINDOWS_AT_ONCE // 40)
         for k in range(0, batch.num_rows, step):
             part = batch.slice(k, step)
             grams = part.column("gram").to_numpy()
             # Windows seen with the anchor at the end of the previous part go on counting.
-            spans, windows = _repeated(grams, part.column("id"), part.column("start").to_numpy(), part.column("body"),
-                                       seen if last == grams[0] else seen[:0])
+            spans, windows = _repeated(grams, [part.column("id"), part.column("tie")], part.column("start").to_numpy(),
+                                       part.column("body"), seen if last == grams[0] else seen[:0])
             seen = np.unique(np.r_[seen, windows]) if last == grams[0] == grams[-1] else np.unique(windows)
             last = grams[-1]
             yield spans
 
 
+def _place(doc_id: str, text: str) -> list[Column]:
+    """id and tie, by which documents are ordered: those without an id come last, told apart by their texts."""
+    print_ = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"),
+            F.when(F.col(doc_id).isNull(), print_).otherwise(F.lit(0).cast("long")).alias("tie")]
+
+
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Which bytes of each document are part of a 100-byte string that also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same one.
-    Returns two tables. The first has one row per row of ``docs``: id, n_bytes,
-    print (of the text) and copy (true if a document with a smaller id has
-    the same text). The second has id, text and spans (first byte and end, sorted, may
+    Returns two tables. The first has one row per row of ``docs``: id, tie, n_bytes,
+    sha256 (of the text) and copy (true if a document with a smaller id has
+    the same text). The second has id, tie, text and spans (first byte and end, sorted, may
     touch) of documents that are not copies and repeat something. Null texts
-    are empty. Documents without an id come last. Rows that share an id must
-    have the same text and count as one document.
+    are empty. Documents without an id come last; they are told apart by ``tie``, the
+    hash of their text, so those with the same text count as one document. Rows that
+    share an id must have the same text and count as one document, too.
     """
-    whole = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"),
-                        F.coalesce(F.col(text), F.lit("")).alias("text"))
+    whole = docs.select(*_place(doc_id, text), F.coalesce(F.col(text), F.lit("")).alias("text"))
     printed = whole.withColumn("print", F.xxhash64("text"))
-    facts = materialize(printed.select("id", "print", F.octet_length("text").cast("long").alias("n_bytes"),
+    facts = materialize(printed.select("id", "tie", "print", F.octet_length("text").cast("long").alias("n_bytes"),
                                        F.sha2("text", 256).alias("sha256")), "text-facts")
-    firsts = facts.groupBy("sha256").agg(F.min("id").alias("first"), F.first("print").alias("print"))
+    firsts = facts.groupBy("sha256").agg(F.min(F.struct("id", "tie")).alias("first"), F.first("print").alias("print"))
 
     anchors = printed.select("print", "text").mapInArrow(_list_anchors, "gram long, print long, n int")
     repeated = (anchors.groupBy("gram").agg(F.min("print").alias("a"), F.max("print").alias("b"), F.max("n").alias("n"))
                 .filter("a != b or n > 1").select("gram"))
     listed = (anchors.select("gram", "print").join(repeated, "gram").groupBy("print")
               .agg(F.collect_set("gram").alias("grams"))
-              .join(firsts, "print").select(F.col("first").alias("id"), "grams"))
-    sharing = materialize(whole.join(listed, "id").dropDuplicates(["id"]), "sharing-texts")
+              .join(firsts, "print").select("first.id", "first.tie", "grams"))
+    sharing = materialize(whole.join(listed, ["id", "tie"]).dropDuplicates(["id", "tie"]), "sharing-texts")
 
     spans = (
-        sharing.mapInArrow(_cut_slices, "gram long, id long, start long, end long, body binary")
-        .repartition("gram").sortWithinPartitions("gram", "id", "start")
-        .mapInArrow(_find_spans, "id long, first long, end long")
-        .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
+        sharing.mapInArrow(_cut_slices, "gram long, id long, tie long, start long, end long, body binary")
+        .repartition("gram").sortWithinPartitions("gram", "id", "tie", "start")
+        .mapInArrow(_find_spans, "id long, tie long, first long, end long")
+        .groupBy("id", "tie").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
     )
     copies = facts.join(firsts.select("sha256", "first"), "sha256").select(
-        "id", "n_bytes", "sha256", (F.col("id") > F.col("first")).alias("copy"))
-    return copies, sharing.select("id", "text").join(spans, "id")
+        "id", "tie", "n_bytes", "sha256", (F.col("id") > F.col("first.id")).alias("copy"))
+    return copies, sharing.select("id", "tie", "text").join(spans, ["id", "tie"])
 
 
 def _remaining(text: str, spans: list[dict]) -> tuple[bytes, int, int]:
@@ -208,7 +217,7 @@ def repeat_summary(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     gone = F.col("copy") & (F.col("n_bytes") >= LENGTH)
     pick = lambda copied, some, none: F.when(gone, copied).otherwise(F.coalesce(some, none))
     return (
-        facts.join(found.select("id", summary("text", "spans").alias("s")), "id", "left")
+        facts.join(found.select("id", "tie", summary("text", "spans").alias("s")), ["id", "tie"], "left")
         .select(F.when(F.col("id") < LAST_ID, F.col("id")).alias("doc_id"), "n_bytes",
                 pick(F.col("n_bytes"), F.col("s.n_removed"), F.lit(0)).cast("long").alias("n_removed"),
                 pick(F.lit(1), F.col("s.n_spans"), F.lit(0)).cast("long").alias("n_spans"),
@@ -229,11 +238,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pa.array((_remaining(t.as_py(), s.as_py())[0].decode(errors="ignore") for t, s in zip(texts, spans)),
                         pa.string())
 
-    changed = found.select("id", cut("text", "spans").alias("_left")).unionByName(
-        facts.filter(F.col("copy") & (F.col("n_bytes") >= LENGTH)).select("id", F.lit("").alias("_left")))
-    changed = materialize(changed.withColumnRenamed("id", "_id"), "shortened-texts")
+    changed = found.select("id", "tie", cut("text", "spans").alias("_left")).unionByName(
+        facts.filter(F.col("copy") & (F.col("n_bytes") >= LENGTH)).select("id", "tie", F.lit("").alias("_left")))
+    changed = materialize(changed.withColumnsRenamed({"id": "_id", "tie": "_tie"}), "shortened-texts")
+    place, tie = _place(doc_id, text)
     return (
-        docs.join(changed, F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)) == F.col("_id"), "left")
+        docs.join(changed, (place == F.col("_id")) & (tie == F.col("_tie")), "left")
         .filter(F.col("_left").isNull() | F.col("_left").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn(text, F.coalesce("_left", text)).select(docs.columns)
     )

@@ -73,6 +73,16 @@ def test_repeated_bytes_equal_brute_force(spark, texts):
     assert left[5] == texts[5] and left[0] is None and len(texts) - 5 not in left
 
 
+def test_texts_without_id_stay_apart(spark, made_up):
+    first, clean, tail = made_up(40), made_up(50), made_up(10)
+    rows = [(1, first), (None, first), (None, clean), (None, f"{first} {tail}")]
+    docs = spark.createDataFrame([(k, t, 0, None) for k, t in rows], SCHEMA)
+    assert sorted(r["text"].strip() for r in repeats.remove_repeats(docs).collect()) == sorted([first, clean, tail])
+    got = sorted((r["n_bytes"], r["n_removed"]) for r in repeats.repeat_summary(docs).collect())
+    n = len(first)
+    assert got == sorted([(n, 0), (n, n), (len(clean), 0), (n + 1 + len(tail), n)])
+
+
 def test_scores(spark, texts):
     docs = _table(spark, texts)
     tokens = [(t or "").lower().split() + ["\n"] for t in texts]
