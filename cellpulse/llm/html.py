@@ -24,6 +24,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr", "input"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}  # all others end an open head
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "aside", "footer", "header", "form", "menu", "dialog"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "body"}
@@ -45,6 +46,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [("", 0, 0)]  # tag, hint, number of the element
+        self.places = {}          # where in ``open`` the elements of each tag are
         self.skip, self.links, self.elements = 0, 0, 0
         self.text, self.linked, self.found = [], 0, []
 
@@ -72,24 +74,26 @@ class _Blocks(HTMLParser):
             self.flush()
         if tag in VOID:
             return
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_last({"head"})
         ends = CLOSED_BY_NEXT.get(tag)
         if ends:
             self.close_last(ends, {"table", "ul", "ol", "dl", "div", "article", "section", "main"})
         self.elements += 1
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, self.hint(tag, attrs), self.elements))
         self.skip += tag in SKIPPED
         self.links += tag == "a"
 
     def close_last(self, tags, barriers=frozenset()):
-        for k in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-            if self.open[k][0] in tags:
-                for tag, _, _ in self.open[k:]:
-                    self.skip -= tag in SKIPPED
-                    self.links -= tag == "a"
-                del self.open[k:]
-                return
-            if self.open[k][0] in barriers:
-                return
+        last = lambda names: max((self.places[x][-1] for x in names if self.places.get(x)), default=0)
+        k = last(tags)
+        if k > last(barriers - tags):
+            for tag, _, _ in self.open[k:]:
+                self.places[tag].pop()
+                self.skip -= tag in SKIPPED
+                self.links -= tag == "a"
+            del self.open[k:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -100,6 +104,8 @@ class _Blocks(HTMLParser):
         return self.parse_bogus_comment(i)  # what stands between <![ and > is no text, whatever it says
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_last({"head"})
         if not self.skip:
             self.text.append(data)
             if self.links:

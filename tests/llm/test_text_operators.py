@@ -95,6 +95,14 @@ def test_odd_and_long_pages():
     assert html.main_text("<main><p>" + "<p>".join(blocks)).split("\n") == [b.strip() for b in blocks]
 
 
+def test_end_tags_at_any_depth_and_open_heads():
+    text = "Real text of the page. " * 10
+    for menu in ("nav", "aside"):
+        assert html.main_text(f"<{menu}>{'<font>' * 300}Home</{menu}><p>{text}<p>{text}").split("\n") == [text.strip()] * 2
+    for start in ("<body><p>", "<p>", ""):
+        assert html.main_text(f"<html><head><title>t</title><style>p {{}}</style>\n{start}{text}") == text.strip()
+
+
 def test_minimum_cut_equals_all_labellings():
     rng = random.Random(2)
     for n in [*range(1, 8)] * 30:
