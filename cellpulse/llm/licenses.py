@@ -70,7 +70,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, share: fl
     ones by default); it is a curated list that fits into a query. Notices of
     fewer than 5 words are too common to be told from other text and are
     ignored, as are null ones. Matches of one licence that overlap are one place;
-    where notices of several licences match one place, the closest counts.
+    where notices of several licences match the same words, the closest counts.
     ``first_word`` is where the window of the first begins, ``share`` the
     highest share of a notice's runs. Texts without a notice, null texts and
     empty ones have no row. Rows that share an id count as one document.
@@ -98,13 +98,20 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, share: fl
                .select("license", "template", "sought", "window", "at.band", "at.least"))
     found = (
         hashed.join(targets, ["window", "band", "least"])
-        .withColumn("share", F.size(F.array_intersect("runs", "sought")) / F.size(F.array_distinct("sought")))
+        .withColumn("n_sought", F.size(F.array_distinct("sought")))
+        .withColumn("share", F.size(F.array_intersect("runs", "sought")) / F.col("n_sought"))
         .filter(F.col("share") >= share)
     )
-    # Notices that differ in a number or a word match the same place; the closest one counts.
-    around = (Window.partitionBy("doc_id", "window").orderBy(F.floor(100 * F.col("first_word") / F.col("window")))
-              .rangeBetween(-50, 50))
-    found = found.withColumn("best", F.max("share").over(around)).filter("share = best")
+    # Notices that differ in a number or a word match the same runs; these count for the closest one only.
+    match = ["doc_id", "window", "license", "template", "first_word", "share", "n_sought"]
+    placed = lambda run, i: F.struct((F.col("first_word") + i).alias("place"), run.alias("run"))
+    place = Window.partitionBy("doc_id", "window", "place")
+    found = (
+        found.select(*match, F.filter(F.transform("runs", placed), lambda x: F.array_contains("sought", x["run"])).alias("at"))
+        .distinct()
+        .select(*match, F.inline("at")).withColumn("best", F.max("share").over(place)).filter("share = best")
+        .groupBy(*match).agg(F.count_distinct("run").alias("n_own")).filter(F.col("n_own") / F.col("n_sought") >= share)
+    )
     # Windows of one notice follow each other by a quarter of their length.
     return (
         found.groupBy("doc_id", "license").agg(

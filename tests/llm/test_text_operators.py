@@ -136,6 +136,13 @@ def test_licences(spark, made_up):
     assert got == {(11, "MIT"), (12, "GPL-3.0")}
 
 
+def test_licences_side_by_side(spark):
+    texts = ["Released under the MIT License. Licensed under the Apache License, Version 2",
+             "This work is licensed under the GNU General Public License, version 2."]
+    got = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(_table(spark, texts)).collect()}
+    assert got == {(0, "MIT"), (0, "Apache-2.0"), (1, "GPL-2.0")}
+
+
 def test_language_stage_keeps_unlabelled_texts(spark):
     docs = spark.createDataFrame([(1, "the weather with that thing", "en"), (2, "the other weather", None), (3, "12 !?", "en")],
                                  "doc_id long, text string, lang string")
