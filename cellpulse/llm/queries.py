@@ -7,9 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.llm import decontaminate, html, language, licenses, mixing, near_dups, ngram_lm, quality, repeats, tokens
+from cellpulse.llm import (
+    decontaminate, divergence, html, language, licenses, mixing, near_dups, ngram_lm, quality, repeats, tokens, url_filter,
+)
 from cellpulse.sources.tables import read_table
 
+# Which parts of the web to take pages from: host, path and verdict.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def _remainder(doc_id: str, n: int) -> Column:
     """A document's fixed part of ``n`` parts, by the checksum of its id."""
@@ -86,3 +92,15 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = f.read()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return tokens.count_tokens(docs, model).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page may be used, by the longest rule that fits its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set them apart."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))
