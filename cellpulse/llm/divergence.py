@@ -4,14 +4,13 @@ Texts are factorized: each document is counted by chunks (what stands between
 white space), and every distinct chunk of the collection is split into terms
 only once. The terms then take over the counts of their chunks. Whether a term
 occurs in enough documents mostly follows from the counts: it has at least as
-many as its most frequent chunk in each source, and at most as many as all its
-chunks together. Only for terms in between are documents told apart, by the
-lists that rare chunks carry.
+many as its most frequent chunk, and at most as many as all its chunks
+together. Only for terms in between are documents told apart, by the lists
+that rare chunks carry. So the many words that occur once or twice are moved only once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,48 +21,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.config import materialize
+from cellpulse.llm.text import chunks
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS = 30           # documents of a language that a term must occur in
 SMOOTH = 5              # added to every count
 SCALE = 1_000_000_000   # shares are whole numbers of billionths
 TOP_TERMS = 50
-CHUNKS_AT_ONCE = 500_000
-_COUNTS = "lang string, source string, chunk string, n long, docs long, ids array<long>"
+BATCH_BYTES = 32 << 20   # text counted at once
+_COUNTS = "lang string, chunk string, docs int, at array<int>, counts array<int>, ids array<long>"
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One list per start, which holds the values up to the next one."""
+    return pa.ListArray.from_arrays(np.r_[starts, len(values)].astype(np.int32), pa.array(values))
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
 
 
 def _count_chunks(min_docs: int):
-    """Occurrences and documents of each lower-cased chunk by language and source; with document numbers if rare."""
-    def rows(groups: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), chunks in groups.items():
-            n, docs, ids = zip(*chunks.values()) if chunks else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n), pa.string()), pa.array([source] * len(n), pa.string()),
-                 pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(docs, pa.int64()),
-                 pa.array([i if d < min_docs else None for i, d in zip(ids, docs)], pa.list_(pa.int64()))],
-                ["lang", "source", "chunk", "n", "docs", "ids"])
+    """What each lower-cased chunk of a batch counts in a language.
 
+    ``docs`` documents have it; ``counts`` are its occurrences in the sources
+    numbered ``at``. If the documents are few, ``ids`` has their numbers.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, held, number = {}, 0, TaskContext.get().partitionId() << 40
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
-                chunks = groups.setdefault((lang, source), {})
-                held -= len(chunks)
-                number += 1
-                for chunk, n in Counter(text.encode().lower().split()).items():
-                    known = chunks.get(chunk)
-                    if known is None:
-                        chunks[chunk] = [n, 1, [number]]
-                        continue
-                    known[0] += n
-                    known[1] += 1
-                    if known[1] < min_docs:
-                        known[2].append(number)
-                held += len(chunks)
-                if held > CHUNKS_AT_ONCE:
-                    yield from rows(groups)
-                    groups, held = {}, 0
-        yield from rows(groups)
+            for part in chunks(batch, size=BATCH_BYTES):
+                split = pc.ascii_split_whitespace(pc.ascii_lower(part.column("text")))
+                found, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+                lang, source = part.column("lang").dictionary_encode(), part.column("at").to_numpy().astype(np.int64)
+                # One number per word, ordered by language, chunk, source and document.
+                key = found.indices.to_numpy() + np.repeat(lang.indices.to_numpy().astype(np.int64) * len(found.dictionary), lengths)
+                key *= source.max() + 1
+                key += np.repeat(source, lengths)
+                key *= len(source)
+                key += np.repeat(np.arange(len(source)), lengths)
+                key.sort()
+                each = _starts(key)
+                n = np.diff(np.r_[each, len(key)])
+                key, doc = np.divmod(key[each], len(source))
+                spots = _starts(key)
+                row, at = np.divmod(key, source.max() + 1)
+                rows = _starts(row)
+                docs = np.diff(np.r_[rows, len(row)])
+                rare = np.repeat(docs < min_docs, docs)
+                of_lang, of_chunk = np.divmod(row[rows], max(1, len(found.dictionary)))
+                yield pa.RecordBatch.from_arrays([
+                    lang.dictionary.take(pa.array(of_lang)), found.dictionary.take(pa.array(of_chunk)),
+                    pa.array(docs.astype(np.int32)), _lists(at[spots].astype(np.int32), np.searchsorted(spots, rows)),
+                    _lists(np.add.reduceat(n, spots).astype(np.int32) if len(n) else at.astype(np.int32), np.searchsorted(spots, rows)),
+                    _lists(number + doc[rare], np.r_[0, np.cumsum(rare)][rows])],
+                    ["lang", "chunk", "docs", "at", "counts", "ids"])
+                number += part.num_rows
 
     return count
 
@@ -80,24 +94,30 @@ def _ranked(items: DataFrame) -> DataFrame:
     return items.withColumn("rank", F.row_number().over(order))
 
 
-def _kept_terms(chunks: DataFrame, min_docs: int) -> DataFrame:
-    """lang, source, term and n for all terms that occur in ``min_docs`` documents of the language."""
-    key = [F.xxhash64(F.lit(k), "chunk").alias(f"k{k}") for k in (1, 2)]
-    terms = materialize(chunks.select("chunk").distinct().select(
-        *key, F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")), "chunk-terms")
-    keyed = chunks.withColumns({"k1": key[0], "k2": key[1]})
-    by_source = materialize(
-        keyed.select("lang", "source", "k1", "k2", "n", "docs").join(terms, ["k1", "k2"])
-        .groupBy("lang", "source", "term")
-        .agg(F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most")), "term-counts")
-    bounds = by_source.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
-    unsure = bounds.filter((F.col("least") < min_docs) & (F.col("most") >= min_docs)).select("lang", "term")
+def _kept_terms(counted: DataFrame, min_docs: int) -> DataFrame:
+    """lang, at, term and n for all terms that occur in ``min_docs`` documents of the language."""
+    prints = [F.xxhash64("chunk").alias("print1"), F.hash("chunk").alias("print2")]
+    by_lang = counted.select("lang", "chunk", "docs").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+    split = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")).select(
+        *prints, "langs", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0)).alias("terms"))
+    terms = materialize(split.filter(F.size("terms") > 0), "chunk-terms").select(
+        "print1", "print2", "terms", F.inline("langs")).withColumn("term", F.explode("terms")).drop("terms")
+
+    bounds = terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
+    possible = materialize(bounds.filter(F.col("most") >= min_docs), "possible-terms")
+    sought = materialize(terms.join(possible.select("lang", "term"), ["lang", "term"]).drop("docs"), "sought-chunks")
+
+    place = ["lang", "print1", "print2"]
+    unsure = possible.filter(F.col("least") < min_docs).select("lang", "term")
     told_apart = (
-        keyed.filter(F.size("ids") > 0).select("lang", "k1", "k2", "ids").join(terms, ["k1", "k2"])
-        .join(unsure, ["lang", "term"]).select("lang", "term", F.explode("ids").alias("id")).distinct()
+        counted.filter(F.size("ids") > 0).select("lang", *prints, "ids")
+        .join(materialize(sought.join(unsure, ["lang", "term"]), "unsure-chunks"), place)
+        .select("lang", "term", F.explode("ids").alias("id")).distinct()
         .groupBy("lang", "term").agg(F.count("id").alias("docs")).filter(F.col("docs") >= min_docs))
-    kept = bounds.filter(F.col("least") >= min_docs).select("lang", "term").unionByName(told_apart.select("lang", "term"))
-    return materialize(by_source.select("lang", "source", "term", "n").join(kept, ["lang", "term"]), "kept-terms")
+    kept = possible.filter(F.col("least") >= min_docs).select("lang", "term").unionByName(told_apart.select("lang", "term"))
+    by_source = counted.select("lang", *prints, "at", "counts").join(sought, place).select(
+        "lang", "term", F.inline(F.arrays_zip("at", "counts"))).groupBy("lang", "at", "term").agg(F.sum("counts").alias("n"))
+    return materialize(by_source.join(materialize(kept, "kept-terms"), ["lang", "term"]), "term-counts")
 
 
 def _add_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,18 +159,16 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     """
     named = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n)
                           for n, c in (("lang", lang), ("source", source), ("text", text))])
-    chunks = materialize(
-        named.mapInArrow(_count_chunks(min_docs), _COUNTS).groupBy("lang", "source", "chunk")
-        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.flatten(F.collect_list("ids")).alias("ids")), "chunks")
-    counts = _kept_terms(chunks, min_docs)
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    sources = materialize(named.select("lang", "source").distinct().withColumn("at", number), "sources")
+    counted = named.join(sources, ["lang", "source"]).select("lang", "at", "text").mapInArrow(_count_chunks(min_docs), _COUNTS)
+    counts = _kept_terms(materialize(counted, "chunk-counts"), min_docs)
 
     vocabulary = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    groups = materialize(
-        named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left")
-        .fillna(0, ["total", "terms", "lang_total"]).withColumn("at", number), "source-totals")
-    counted = counts.join(groups, ["lang", "source"])
+    totals = counts.groupBy("lang", "at").agg(F.sum("n").alias("total"))
+    groups = materialize(sources.join(totals, ["lang", "at"], "left").join(vocabulary, "lang", "left")
+                         .fillna(0, ["total", "terms", "lang_total"]), "source-totals")
+    counted = counts.join(groups, ["lang", "at"])
     terms = materialize(
         counted.withColumn("share", _share("n", "total")).groupBy("lang", "term").agg(
             _share(F.sum("n"), F.max("lang_total"), F.max("terms")).alias("usual"),

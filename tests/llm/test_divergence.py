@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cellpulse.llm import divergence
 from cellpulse.llm.divergence import audit_sources
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string"
@@ -36,7 +37,8 @@ def _plain(rows, min_docs, top):
 
 
 @pytest.mark.parametrize("min_docs,top", [(3, 5), (30, 50), (1, 2)])
-def test_equals_counting_documents(spark, made_up, min_docs, top):
+def test_equals_counting_documents(spark, made_up, monkeypatch, min_docs, top):
+    monkeypatch.setattr(divergence, "BATCH_BYTES", 1500)  # many batches, so that counts must add up across them
     rng = random.Random(min_docs)
     words = made_up(60).split() + ["é", "ÀB", "\xa0x", "a1b", "https://a.b/c", "İ", "x y"]
     marks = ["", ",", ".", "!", '"', "-z", "'s", "1"]
