@@ -172,11 +172,14 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     firsts = facts.groupBy("sha256").agg(F.min(F.struct("id", "tie")).alias("first"), F.first("print").alias("print"))
 
     anchors = printed.select("print", "text").mapInArrow(_list_anchors, "gram long, print long, n int")
-    repeated = (anchors.groupBy("gram").agg(F.min("print").alias("a"), F.max("print").alias("b"), F.max("n").alias("n"))
-                .filter("a != b or n > 1").select("gram"))
-    listed = (anchors.select("gram", "print").join(repeated, "gram").groupBy("print")
-              .agg(F.collect_set("gram").alias("grams"))
-              .join(firsts, "print").select("first.id", "first.tie", "grams"))
+    # Each step is written, so that the shuffle files behind it are gone before the next one fills the disks.
+    repeated = materialize(
+        anchors.groupBy("gram").agg(F.min("print").alias("a"), F.max("print").alias("b"), F.max("n").alias("n"))
+        .filter("a != b or n > 1").select("gram"), "repeated-anchors")
+    listed = materialize(
+        anchors.select("gram", "print").join(repeated, "gram").groupBy("print")
+        .agg(F.collect_set("gram").alias("grams"))
+        .join(firsts, "print").select("first.id", "first.tie", "grams"), "anchors-by-text")
     sharing = materialize(whole.join(listed, ["id", "tie"]).dropDuplicates(["id", "tie"]), "sharing-texts")
 
     spans = (
