@@ -46,6 +46,8 @@ MAPE_EPS = 2.220446049250313e-16  # machine epsilon of a double
 
 DEFAULT_OEM = "OEM1"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -76,8 +78,15 @@ def materialize(df, name: str):
     """Write ``df`` once as Parquet below the checkpoint root and read it back.
 
     Used where a result feeds several later passes, so the plan behind it
-    runs once and the lineage is cut.
+    runs once and the lineage is cut. The shuffle files behind the table are
+    deleted at once, as jobs of many steps would fill the disks with them.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
