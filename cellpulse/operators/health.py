@@ -127,6 +127,13 @@ def cycle_efficiency(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> Data
     })
 
 
+def steady_charge(tel: DataFrame, threshold_ma: float = THRESHOLD_MA, constant: float = 0.95) -> DataFrame:
+    """The constant-current rows of each cycle's charge: those with ``constant`` times its largest current or more."""
+    charge = _cycles(tel).filter(F.col("current_ma") > threshold_ma)
+    peak = charge.groupBy(*CYCLE_KEY).agg((constant * F.max("current_ma")).alias("_least"))
+    return charge.join(peak, CYCLE_KEY).filter(F.col("current_ma") >= F.col("_least")).drop("_least")
+
+
 def charge_phases(tel: DataFrame, threshold_ma: float = THRESHOLD_MA, constant: float = 0.95) -> DataFrame:
     """Time and capacity of each cycle's charge at constant current, and what the constant-voltage rest added.
 

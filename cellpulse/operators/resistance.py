@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.config import CELL_KEY, CYCLE_KEY, MAX_OHM, MIN_OHM, REST_MA, THRESHOLD_MA, materialize
 from cellpulse.functions.physics import dcir_parts
 from cellpulse.operators.quantiles import exact_percentiles
-from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous
+from cellpulse.operators.sequence import ORDER_COLUMNS, epoch_seconds, with_previous
 
 EDGE_COLUMNS = ["oem", "cell_id", "cycle_id", "source_file", "line_no", "ts",
                 "prev_current_ma", "prev_voltage_mv", "current_ma", "voltage_mv"]
@@ -84,3 +84,41 @@ def cell_metrics(tel: DataFrame, **params) -> DataFrame:
     cap = cell_capacity(tel, threshold)
     dcir = cell_dcir(materialize(valid_edges(tel, **params), "valid_edges")).drop("n_edges")
     return cap.join(dcir, CELL_KEY, "inner").select(*CELL_KEY, "capacity_mah", "dcir_ohm")
+
+
+def resistance_since_charge(tel: DataFrame, valid: DataFrame, threshold_ma: float = THRESHOLD_MA,
+                            seconds_per_part: int = 86_400) -> DataFrame:
+    """Each valid edge that has a time, with what the cell's last charge row before it says.
+
+    ``valid`` are the edges of :func:`valid_edges`. Charge rows need a current
+    above the threshold, a capacity above 0 and a time. The last one is that with
+    the largest time not after the edge's, then capacity, then voltage; without
+    one its four columns are null. Repeated edges stay.
+
+    Edges and charge rows of a cell are put in order within a day only. Of each day
+    its last charge row is carried on to later edges, so no task sorts a whole cell.
+    """
+    part = F.floor(epoch_seconds(F.col("ts")) / seconds_per_part).alias("part")
+    said = F.struct(F.col("ts").alias("charge_ts"), F.col("capacity_mah").alias("charge_mah"),
+                    F.col("voltage_mv").alias("charge_mv"))
+    charges = tel.filter(
+        F.col("cell_id").isNotNull() & F.col("ts").isNotNull() & (F.col("current_ma") > threshold_ma) & (F.col("capacity_mah") > 0)
+    ).select(*CELL_KEY, part, "ts", said.alias("charge"))
+    kept = ["cycle_id", "source_file", "line_no", "dcir_ohm"]
+    edges = valid.filter(F.col("ts").isNotNull()).select(*CELL_KEY, part, "ts", F.struct(*kept).alias("edge"))
+
+    within = Window.partitionBy(*CELL_KEY, "part").orderBy("ts", F.col("edge").isNotNull(), "charge")
+    both = charges.unionByName(edges, allowMissingColumns=True).withColumn(
+        "last", F.last("charge", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    found = both.filter(F.col("edge").isNotNull())
+
+    earlier = Window.partitionBy(*CELL_KEY).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = charges.groupBy(*CELL_KEY, "part").agg(F.max("charge").alias("charge")).unionByName(
+        edges.select(*CELL_KEY, "part").distinct(), allowMissingColumns=True
+    ).groupBy(*CELL_KEY, "part").agg(F.max("charge").alias("charge")).select(
+        *CELL_KEY, "part", F.last("charge", ignorenulls=True).over(earlier).alias("carried"))
+    last = found.join(carried, [*CELL_KEY, "part"]).withColumn("last", F.coalesce("last", "carried"))
+    return last.select(
+        *CELL_KEY, "edge.cycle_id", "edge.source_file", "edge.line_no", "ts", "edge.dcir_ohm", "last.charge_ts",
+        ((epoch_seconds(F.col("ts")) - epoch_seconds(F.col("last.charge_ts"))) / 3600.0).alias("hours_since_charge"),
+        "last.charge_mah", "last.charge_mv")

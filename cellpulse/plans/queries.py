@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cellpulse.config import DEFAULT_OEM, FOLDS, materialize, scratch_path
 from cellpulse.functions.parsing import parse_day_first_ts
 from cellpulse.operators import audit as A
+from cellpulse.operators import curves as C
 from cellpulse.operators import health as H
 from cellpulse.operators import model as M
+from cellpulse.operators import phases as PH
 from cellpulse.operators import reports as RP
 from cellpulse.operators import resistance as R
 from cellpulse.operators import stats as S
@@ -55,6 +57,11 @@ def classify_state(spark, d):
     return T.classify_state(_tel(spark, d))
 
 
+def decode_phases(spark, d):
+    """Each sample's most plausible phase in its cell's charge, rest and discharge sequence."""
+    return PH.decode_phases(_tel(spark, d))
+
+
 def flag_discharge(spark, d):
     return T.flag_discharge(_tel(spark, d))
 
@@ -129,6 +136,12 @@ def dcir_growth(spark, d):
     return R.dcir_growth(materialize(R.valid_edges(_tel(spark, d)), "valid_edges"))
 
 
+def resistance_since_charge(spark, d):
+    """Each valid resistance edge beside the cell's last charge before it."""
+    tel = _tel(spark, d)
+    return R.resistance_since_charge(tel, materialize(R.valid_edges(tel), "valid_edges"))
+
+
 def cell_capacity(spark, d):
     return R.cell_capacity(_tel(spark, d))
 
@@ -187,6 +200,11 @@ def charge_phases(spark, d):
     return H.charge_phases(_tel(spark, d))
 
 
+def charge_curve_peaks(spark, d):
+    """The voltage step of each cycle in which charging adds the most charge."""
+    return C.charge_curve_peaks(_tel(spark, d))
+
+
 def forecast_end_of_life(spark, d):
     """The cycle at which each cell's state of health falls to 80 percent."""
     return H.forecast_end_of_life(H.state_of_health(H.discharge_targets(_tel(spark, d))))
@@ -196,6 +214,12 @@ def training_table(spark, d):
     return H.training_table(_tel(spark, d))
 
 
+def match_charge_curves(spark, d):
+    """The tested cycles that charged most like each cycle of the raw-log intake, with their health."""
+    intake = J.raw_telemetry(RL.repair_tab_shift(raw_log_lines(spark, d)))
+    return C.match_charge_curves(training_table(spark, d), H.charge_features(intake))
+
+
 def state_of_health(spark, d):
     return H.state_of_health(H.discharge_targets(_tel(spark, d)))
 
