@@ -168,6 +168,33 @@ def forecast_end_of_life(health: DataFrame, end_soh: float = 0.8) -> DataFrame:
         F.when(F.col("soh_slope") < -1e-9, (end_soh - F.col("_start")) / F.col("soh_slope")).alias("eol_cycle"))
 
 
+def fade_knee(health: DataFrame, least: int = 3) -> DataFrame:
+    """Per cell: the cycle from which its state of health falls faster than before.
+
+    ``health`` has one row per cycle with ``soh``. A cell's last cycle may be
+    unfinished and is left out, as are cycles without a value. Every split into
+    ``least`` or more cycles on each side is tried, with a straight line
+    through either side; running sums from both ends give all lines in one pass. The
+    split with the smallest squared error counts, of equal ones (within 1e-9)
+    the earliest. Without a split, or if the fade doesn't speed up, the result is null.
+    """
+    cell = Window.partitionBy(*CELL_KEY)
+    used = health.withColumn("_last", F.max("cycle_id").over(cell)).filter("cycle_id < _last and soh is not null")
+    onward, back = cell.orderBy("cycle_id"), cell.orderBy(F.desc("cycle_id"))
+    sums = [F.regr_count, F.regr_sxx, F.regr_sxy, F.regr_syy]
+    line = lambda order: F.struct(*[f("soh", "cycle_id").over(order).alias(f.__name__) for f in sums])
+    splits = used.withColumns({"_a": line(onward), "_z": line(back)}).select(
+        *CELL_KEY, "cycle_id", "_a", F.lead("_z").over(onward).alias("_b")
+    ).filter((F.col("_a.regr_count") >= least) & (F.col("_b.regr_count") >= least))
+    error = lambda side: F.col(f"{side}.regr_syy") - F.col(f"{side}.regr_sxy") ** 2 / F.col(f"{side}.regr_sxx")
+    slope = lambda side: F.col(f"{side}.regr_sxy") / F.col(f"{side}.regr_sxx")
+    best = splits.withColumn("_error", error("_a") + error("_b")).withColumn("_least", F.min("_error").over(cell)).filter(
+        F.col("_error") <= F.col("_least") + 1e-9).groupBy(*CELL_KEY).agg(F.min(F.struct(
+            F.col("cycle_id").alias("knee_cycle"), slope("_a").alias("slope_before"), slope("_b").alias("slope_after"))).alias("_k"))
+    knees = best.filter("_k.slope_after < _k.slope_before - 1e-9").select(*CELL_KEY, "_k.*")
+    return health.select(*CELL_KEY).distinct().join(knees, CELL_KEY, "left")
+
+
 def rated_power(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
     """Peak discharge power per OEM and the fleet-wide peak (the SOP denominator)."""
     per_oem = tel.filter(F.col("current_ma") < -threshold_ma).groupBy("oem").agg(

@@ -23,6 +23,7 @@ from cellpulse.operators import reports as RP
 from cellpulse.operators import resistance as R
 from cellpulse.operators import stats as S
 from cellpulse.operators import telemetry as T
+from cellpulse.operators import wear as W
 from cellpulse.plans import jobs as J
 from cellpulse.sources import raw_logs as RL
 from cellpulse.sources import sinks as SK
@@ -214,6 +215,16 @@ def training_table(spark, d):
     return H.training_table(_tel(spark, d))
 
 
+def count_depth_cycles(spark, d):
+    """How often each cell was cycled, by depth in tens of percent of the rated capacity."""
+    return W.count_depth_cycles(_tel(spark, d))
+
+
+def fade_knee(spark, d):
+    """The cycle from which each cell fades faster than before."""
+    return H.fade_knee(H.state_of_health(H.discharge_targets(_tel(spark, d))))
+
+
 def match_charge_curves(spark, d):
     """The tested cycles that charged most like each cycle of the raw-log intake, with their health."""
     intake = J.raw_telemetry(RL.repair_tab_shift(raw_log_lines(spark, d)))

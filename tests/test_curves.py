@@ -8,6 +8,7 @@ import pytest
 
 from cellpulse.config import FEATURE_COLUMNS
 from cellpulse.operators.curves import charge_curve_peaks, match_charge_curves
+from cellpulse.operators.health import fade_knee
 
 TRAINING = ["oem", "cell_id", "cycle_id", *FEATURE_COLUMNS, "discharge_capacity", "peak_power", "soh", "sop"]
 
@@ -56,3 +57,12 @@ def test_finds_nearly_all_of_the_nearest(spark, per_landmark, part_rows, least):
         hits += sum(of[p] <= nearest[-1] + 1e-12 for p in pairs)
         wanted += len(nearest)
     assert hits >= least * wanted
+
+
+def test_knee_of_a_known_fade(spark):
+    soh = {1: [1.0, 0.99, 0.98, 0.97, 0.93, 0.88, 0.83, 0.1], 2: [0.9, 0.8, 0.7, 0.6], 3: [0.9, 0.8, 0.7, 0.69, 0.68, 0.67, 0.6]}
+    rows = [("OEM1", cell, k + 1, y) for cell, ys in soh.items() for k, y in enumerate(ys)] + [("OEM1", 4, 1, None)]
+    got = {r["cell_id"]: tuple(r)[2:] for r in fade_knee(
+        spark.createDataFrame(rows, "oem string, cell_id long, cycle_id long, soh double")).collect()}
+    assert got[1] == (4, pytest.approx(-0.01), pytest.approx(-0.05))
+    assert got[2] == got[3] == got[4] == (None, None, None)

@@ -28,7 +28,7 @@ ODD = ["parse_telemetry", "capacity_fade", "previous_sample", "integrate_energy"
        "repair_tab_shift", "reconcile_row_counts", "raw_logs_cell_metrics", "box_stats",
        "signal_correlation", "dcir_growth", "cycle_efficiency", "late_lines_report", "duplicate_records",
        "cross_file_rows", "energy_capacity_ratio", "charge_phases", "forecast_end_of_life",
-       "charge_curve_peaks", "resistance_since_charge"]
+       "charge_curve_peaks", "resistance_since_charge", "fade_knee"]
 
 
 @pytest.mark.parametrize("name", ODD)
