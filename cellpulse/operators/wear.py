@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ def level_moves(mah: np.ndarray, cycle: np.ndarray, up: np.ndarray, before: dict
     move = mah.copy()
     same = (cycle[1:] == cycle[:-1]) & (up[1:] == up[:-1]) & (mah[1:] >= mah[:-1])
     move[1:] -= np.where(same, mah[:-1], 0)
-    if before is not None and (before["cycle_id"], before["up"]) == (cycle[0], up[0]) and mah[0] >= before["mah"]:
+    if before is not None and (before["cycle"], before["up"]) == (cycle[0], up[0]) and mah[0] >= before["mah"]:
         move[0] -= before["mah"]
     move = np.where(up, move, -move)
     move = move[move != 0]
@@ -84,13 +86,15 @@ def count_depth_cycles(tel: DataFrame, rated_capacity_mah: float = RATED_CAPACIT
     """
     full = round(rated_capacity_mah * UNITS)
     day = [*CELL_KEY, "day"]
-    rows = tel.filter(F.abs("current_ma") > threshold_ma).select(
+    known = reduce(and_, [F.col(c).isNotNull() for c in ("cell_id", "cycle_id", "ts", "capacity_mah")])
+    rows = tel.filter((F.abs("current_ma") > threshold_ma) & known).select(
         *CELL_KEY, F.floor(epoch_seconds(F.col("ts")) / seconds_per_part).alias("day"), F.struct(
-            "ts", F.round(F.col("capacity_mah") * UNITS).cast("long").alias("mah"), "current_ma", "cycle_id",
-            (F.col("current_ma") > 0).alias("up")).alias("row")
-    ).filter("cell_id is not null and row.cycle_id is not null and row.ts is not null and row.mah is not null")
+            "ts", F.round(F.col("capacity_mah") * UNITS).cast("long").alias("mah"), "current_ma", "cycle_id").alias("row"))
     days = rows.groupBy(*day).agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    ends = rows.groupBy(*day).agg(F.max("row").alias("end")).select(
+    days = materialize(days.select(*day, F.col("rows.mah").alias("mah"), F.col("rows.cycle_id").alias("cycle"),
+                                   F.transform("rows", lambda r: r["current_ma"] > 0).alias("up")), "day-rows")
+    end = F.struct(*[F.element_at(c, -1).alias(c) for c in ("mah", "cycle", "up")]).alias("end")
+    ends = days.select(*day, end).select(
         *day, F.lag("end").over(Window.partitionBy(*CELL_KEY).orderBy("day")).alias("before"))
 
     @F.pandas_udf("struct<moves: array<long>, total: long, low: long, high: long>")
@@ -128,8 +132,7 @@ def count_depth_cycles(tel: DataFrame, rated_capacity_mah: float = RATED_CAPACIT
             found.append(_by_depth(closed, np.abs(np.diff(left)).tolist(), full))
         return pd.Series(found)
 
-    before = F.struct(F.col("before.mah").alias("mah"), F.col("before.cycle_id").alias("cycle_id"), F.col("before.up").alias("up"))
-    moved = materialize(days.join(ends, day).select(*day, summarise("rows.mah", "rows.cycle_id", "rows.up", before).alias("s"))
+    moved = materialize(days.join(ends, day).select(*day, summarise("mah", "cycle", "up", "before").alias("s"))
                         .select(*day, "s.*"), "level-moves")
     cells = moved.groupBy(*CELL_KEY).agg(F.sort_array(F.collect_list(F.struct("day", "total", "low", "high"))).alias("d"))
     levels = cells.select(*CELL_KEY, F.inline(F.arrays_zip(
