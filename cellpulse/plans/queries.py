@@ -21,6 +21,7 @@ from cellpulse.operators import model as M
 from cellpulse.operators import phases as PH
 from cellpulse.operators import reports as RP
 from cellpulse.operators import resistance as R
+from cellpulse.operators import sessions as SE
 from cellpulse.operators import stats as S
 from cellpulse.operators import telemetry as T
 from cellpulse.operators import wear as W
@@ -215,6 +216,11 @@ def training_table(spark, d):
     return H.training_table(_tel(spark, d))
 
 
+def test_sessions(spark, d):
+    """When each cell was under test without a break."""
+    return SE.test_sessions(_tel(spark, d))
+
+
 def count_depth_cycles(spark, d):
     """How often each cell was cycled, by depth in tens of percent of the rated capacity."""
     return W.count_depth_cycles(_tel(spark, d))

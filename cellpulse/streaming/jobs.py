@@ -12,6 +12,8 @@ delivered so far (see :mod:`cellpulse.plans.incremental`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,15 @@ from pyspark.sql.types import StructType
 
 from cellpulse.config import CELL_KEY, CYCLE_KEY, FEATURE_COLUMNS, RATED_CAPACITY_MAH, RATED_POWER_W, THRESHOLD_MA
 from cellpulse.operators.health import _feature_aggs
+from cellpulse.operators.sessions import GAP_MINUTES, join_sessions, session_parts
 from cellpulse.operators.stats import quality_aggregates, unpivot_quality
 from cellpulse.plans.incremental import upsert_cell_metrics
 from cellpulse.sources.cycler import parse_telemetry
 from cellpulse.sources.raw_logs import FILE_KEY, LINE_KEY, classify_lines
 from cellpulse.config import CYCLER_COLUMNS
 
+BUCKETS = 64  # parts of a keyed table
+
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,46 +51,65 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 # --- versioned keyed tables --------------------------------------------------------
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; any other fault stops the job."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def latest_version(spark: SparkSession, store: str) -> int | None:
-    """The newest committed version of a keyed table, or None."""
-    ledger = _read(spark, f"{store}/ledger")
+def _paths(ledger: DataFrame | None, store: str, buckets: list[int] | None = None) -> list[str]:
+    """Where the newest committed rows of each bucket lie."""
     if ledger is None:
-        return None
-    return ledger.agg(F.max("version")).first()[0]
+        return []
+    newest = ledger.groupBy("bucket").agg(F.max("batch_id").alias("version")).collect()
+    return [f"{store}/v={r['version']}/_bucket={r['bucket']}" for r in newest if buckets is None or r["bucket"] in buckets]
 
 
 def read_versioned(spark: SparkSession, store: str) -> DataFrame:
-    """The newest committed version of a keyed table."""
-    v = latest_version(spark, store)
-    if v is None:
+    """A keyed table as of the last committed batch."""
+    paths = _paths(_read(spark, f"{store}/ledger"), store)
+    if not paths:
         raise FileNotFoundError(f"nothing committed below {store}")
-    return spark.read.parquet(f"{store}/v={v}")
+    return spark.read.parquet(*paths)
 
 
-def merge_updates(updates: DataFrame, batch_id: int, store: str, key: list[str]) -> None:
-    """Replace the rows of ``key`` present in ``updates`` and write a new version.
+def _replace_rows(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    return lambda old, fresh: old.join(fresh.select(*key), key, "left_anti").unionByName(fresh)
 
-    A batch id already in the ledger is skipped; the ledger row is written
-    after the version, so a stop in between only repeats this batch.
+
+def merge_updates(updates: DataFrame, batch_id: int, store: str, key: list[str],
+                  merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+    """Merge a batch into a keyed table; by default its rows replace those with the same ``key``.
+
+    Rows are kept in ``BUCKETS`` parts by a hash of the key, and only the parts that
+    a batch touches are written anew. ``merge`` gets the stored rows of these parts and
+    the batch's. A batch id already in the ledger is skipped; the ledger is
+    written last, so a stop in between only repeats this batch.
     """
     spark = updates.sparkSession
     ledger = _read(spark, f"{store}/ledger")
     if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count():
         return
-    prev = latest_version(spark, store)
-    fresh = updates.select(*updates.columns)
-    if prev is not None:
-        old = spark.read.parquet(f"{store}/v={prev}").join(fresh.select(*key), key, "left_anti")
-        fresh = old.unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
-    spark.createDataFrame([(int(batch_id), int(batch_id))], "batch_id bigint, version bigint") \
-        .write.mode("append").parquet(f"{store}/ledger")
+    bucket = F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+    updates = updates.persist()
+    try:
+        buckets = [r[0] for r in updates.select(bucket).distinct().collect()]
+        if not buckets and ledger is not None:
+            return
+        paths = _paths(ledger, store, buckets)
+        merged = (merge or _replace_rows(key))(spark.read.parquet(*paths) if paths else updates.limit(0), updates)
+        if buckets:
+            merged.withColumn("_bucket", bucket).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                "_bucket").parquet(f"{store}/v={batch_id}")
+        else:
+            merged.write.mode("overwrite").parquet(f"{store}/v={batch_id}/_bucket=0")
+        spark.createDataFrame([(int(batch_id), b) for b in buckets or [0]], "batch_id bigint, bucket int").coalesce(1).write.mode(
+            "append").parquet(f"{store}/ledger")
+    finally:
+        updates.unpersist()
 
 
 # --- queries -----------------------------------------------------------------------
@@ -103,6 +127,23 @@ def stream_ingest_telemetry(spark: SparkSession, landing: str, schema: StructTyp
     return spark.read.parquet(f"{out_dir}/telemetry").select(*rows.columns)
 
 
+def stream_test_sessions(spark: SparkSession, landing: str, schema: StructType, out_dir: str,
+                         max_files_per_trigger: int | None = None, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Unbroken test sessions per cell, kept current as rows arrive.
+
+    No row is too late: each batch is reduced to parts of sessions, which
+    are joined with the stored ones, so a late row may extend a session or make one of two.
+    """
+    tel = parse_telemetry(read_landing(spark, landing, schema, max_files_per_trigger))
+    store = f"{out_dir}/table"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_updates(session_parts(batch, gap_minutes), batch_id, store, CELL_KEY,
+                      lambda old, fresh: join_sessions(old.unionByName(fresh), gap_minutes))
+    run_until_caught_up(tel.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
+    return read_versioned(spark, store)
+
+
 def _aggregate_stream(stream: DataFrame, out_dir: str, key: list[str], finish) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_updates(finish(batch), batch_id, f"{out_dir}/table", key)

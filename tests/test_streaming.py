@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cellpulse.operators import sessions
 from cellpulse.operators.health import training_table
 from cellpulse.operators.resistance import cell_capacity, cell_metrics
 from cellpulse.plans.incremental import read_metrics, upsert_cell_metrics
@@ -55,6 +56,25 @@ def test_stream_capacity_and_training(spark, samples, workdir):
     assert _rows(tr, want.columns) == _rows(want, want.columns)
 
 
+def test_sessions_join_whatever_the_order_of_arrival(spark, samples, workdir):
+    # A gap of 7 minutes cuts the logs into many sessions; files arrive one by one and share cells.
+    run = lambda *args, **options: SJ.stream_test_sessions(*args, gap_minutes=7, **options)
+    shuffled = samples.withColumn("source_file", F.concat(F.lit("part "), F.xxhash64("line_no", "source_file") % 3))
+    got = _run(spark, shuffled, workdir, run)
+    want = sessions.test_sessions(parse_telemetry(samples), gap_minutes=7)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    assert got.count() > 100
+
+
+def test_unreadable_ledger_stops_the_job(spark, workdir):
+    os.makedirs(f"{workdir}/table/ledger")
+    with open(f"{workdir}/table/ledger/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        SJ.merge_updates(spark.range(3), 0, f"{workdir}/table", ["id"])
+    assert not os.path.exists(f"{workdir}/table/v=0")
+
+
 def test_stream_cell_metrics_with_late_rows(spark, samples, workdir):
     got = _run(spark, samples, workdir, SJ.stream_cell_metrics)
     want = cell_metrics(parse_telemetry(samples))
