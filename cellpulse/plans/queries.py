@@ -18,6 +18,7 @@ from cellpulse.operators import audit as A
 from cellpulse.operators import curves as C
 from cellpulse.operators import health as H
 from cellpulse.operators import model as M
+from cellpulse.operators import packs as PK
 from cellpulse.operators import phases as PH
 from cellpulse.operators import reports as RP
 from cellpulse.operators import resistance as R
@@ -173,6 +174,11 @@ def box_outliers(spark, d):
     return RP.box_outliers(_cells(spark, d))
 
 
+def match_packs(spark, d):
+    """Packs of four cells that are alike in capacity and in resistance."""
+    return PK.match_packs(R.cell_metrics(_tel(spark, d)))
+
+
 def performance_map(spark, d):
     return RP.performance_map(_cells(spark, d))
 
