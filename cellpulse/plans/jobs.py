@@ -10,6 +10,7 @@ lineage before the next stage.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from cellpulse.config import (
 )
 from cellpulse.operators import model as M
 from cellpulse.operators.health import charge_features, training_table
+from cellpulse.operators.quantiles import exact_percentiles
 from cellpulse.operators.reports import box_outliers, box_stats, energy_scatter, parity_table, performance_map
 from cellpulse.operators.resistance import cell_metrics
 from cellpulse.operators.stats import pearson, telemetry_quality_report
@@ -218,3 +220,35 @@ def grade_intake(tel: DataFrame, lines: DataFrame, out_dir: str, oem: str = DEFA
     finally:
         frame.unpersist()
     return spark.read.parquet(f"{out_dir}/grades")
+
+
+def health_intervals(tel: DataFrame, lines: DataFrame, out_dir: str, oem: str = DEFAULT_OEM, coverage: float = 0.9,
+                     k: int = FOLDS, **params) -> DataFrame:
+    """Grade newly delivered cells as :func:`grade_intake` does, with a range around each prediction.
+
+    A range holds the true value with a chance of ``coverage``, as far as new
+    cells are like the tested ones. Its half width is the error that this share of the
+    tested cycles stays below when forests predict them that never saw their
+    fold. Ranges are written to ``{out_dir}/intervals``; they are null where the prediction is.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError(f"coverage must lie between 0 and 1, not {coverage}")
+    spark = tel.sparkSession
+    grades = grade_intake(tel, lines, out_dir, oem, **params)
+    train = spark.read.parquet(f"{out_dir}/training_table")
+    n = M.require_trainable(train, oem, k)["n_rows"]
+    frame = M.training_frame(train, oem, k, M.partitions_for(n)).cache()
+    try:
+        write_table(M.out_of_fold_predict(frame, k, **params), f"{out_dir}/oof_predictions")
+    finally:
+        frame.unpersist()
+    errors = spark.read.parquet(f"{out_dir}/oof_predictions").withColumn("error", F.abs(F.col("actual") - F.col("prediction")))
+    # With one more cycle, each place among the errors is equally likely for it.
+    place = min(n, math.ceil(coverage * (n + 1)))
+    margins = {r["target"]: r["margin"] for r in exact_percentiles(
+        errors, ["target"], "error", {"margin": (place - 1) / max(1, n - 1)}).collect()}
+    ranges = [c for label in M.TARGETS for c in (
+        F.col(f"{label}_pred"), (F.col(f"{label}_pred") - margins[label]).alias(f"{label}_lo"),
+        (F.col(f"{label}_pred") + margins[label]).alias(f"{label}_hi"))]
+    write_table(grades.select("oem", "cell_id", "cycle_id", *ranges), f"{out_dir}/intervals")
+    return spark.read.parquet(f"{out_dir}/intervals")

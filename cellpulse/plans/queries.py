@@ -398,6 +398,11 @@ def grade_intake(spark, d):
     return J.grade_intake(_tel(spark, d), raw_log_lines(spark, d), scratch_path(spark, "grade_intake"))
 
 
+def health_intervals(spark, d):
+    """Health and power of every charged cycle in the raw logs, each with a range that holds nine in ten true values."""
+    return J.health_intervals(_tel(spark, d), raw_log_lines(spark, d), scratch_path(spark, "health_intervals"))
+
+
 # --- whole jobs and sinks ----------------------------------------------------------
 
 def identify_energy_column(spark, d):

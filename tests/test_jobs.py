@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from cellpulse.config import CYCLE_KEY
-from cellpulse.operators.health import charge_features
+from cellpulse.operators.health import charge_features, training_table
 from cellpulse.plans import jobs as J
 from cellpulse.sources.cycler import parse_telemetry
 from cellpulse.sources.raw_logs import repair_tab_shift
@@ -73,6 +73,25 @@ def test_intake_is_graded_from_its_charging_alone(spark, tel, folder, workdir):
     assert again == {r[:3]: r[3:] for r in _rows(grades)}
 
 
+def test_ranges_hold_the_stated_share(spark, tel, folder, workdir):
+    lines = raw_log_lines(spark, folder)
+    wide, narrow = (J.health_intervals(tel, lines, f"{workdir}/{c}", coverage=c, **SMALL) for c in (0.9, 0.5))
+    labels = training_table(J.raw_telemetry(repair_tab_shift(lines))).select(*CYCLE_KEY, "soh", "sop")
+    known = spark.read.parquet(f"{workdir}/0.9/oof_predictions")
+    for label in ("soh", "sop"):
+        low, pred, high = (F.col(f"{label}_{x}") for x in ("lo", "pred", "hi"))
+        margin = wide.select(F.max(high - pred)).first()[0]
+        assert margin >= narrow.select(F.max(high - pred)).first()[0] > 0
+        assert wide.filter(pred.isNotNull() & ~pred.between(low, high)).isEmpty()
+        inside = known.filter(F.col("target") == label).select(
+            F.avg((F.abs(F.col("actual") - F.col("prediction")) <= margin + 1e-12).cast("int"))).first()[0]
+        assert 0.9 <= inside <= 0.96
+    hit = wide.join(labels, CYCLE_KEY).select(F.avg(F.col("soh").between(F.col("soh_lo"), F.col("soh_hi")).cast("int"))).first()[0]
+    assert hit > 0.6
+    with pytest.raises(ValueError):
+        J.health_intervals(tel, lines, workdir, coverage=1.5)
+
+
 def test_comparison_tables_agree(spark, folder, workdir):
     cells = J.compare_oems(cycler_samples(spark, folder), oem_sources(spark, folder), workdir)
     read = lambda name: spark.read.parquet(f"{workdir}/{name}")
