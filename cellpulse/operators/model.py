@@ -8,10 +8,15 @@ Each forest is an MLlib ``RandomForestRegressor`` fitted on the cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cellpulse.config import (
     CYCLE_KEY, FEATURE_COLUMNS, FOLDS, FOREST_SEED, MAPE_EPS, MAX_BINS, MAX_DEPTH, NUM_TREES,
@@ -20,6 +25,7 @@ from cellpulse.config import (
 TARGETS = ["soh", "sop"]
 CYCLES_PER_BLOCK = 100_000
 LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 50_000
+ROWS_PER_BLOCK = 100_000  # rows among which a feature's values are exchanged
 
 
 def _complete(c: list[str]):
@@ -201,3 +207,51 @@ def cv_summary(pred: DataFrame, k: int = FOLDS) -> DataFrame:
         pick("sop", "mape", 100.0).alias("sop_mape_pct"), pick("sop", "mae").alias("sop_mae"),
         pick("sop", "rmse").alias("sop_rmse"),
     ).select(F.lit(k).cast("int").alias("cv"), "*")
+
+
+def scramble_features(frame: DataFrame, rows: int, seed: int = FOREST_SEED, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``other_<feature>`` columns: the feature's values, randomly exchanged among the rows of a fold.
+
+    Each value is used once. The exchange takes place within blocks of about
+    ``block_rows`` rows that a hash picks from all over the fold, so no task holds a fold.
+    """
+    others = [f"other_{c}" for c in FEATURE_COLUMNS]
+    columns = [*CYCLE_KEY, "fold", *FEATURE_COLUMNS, *TARGETS]
+    block = F.pmod(F.xxhash64(F.lit(seed), "cell_id", "cycle_id"), F.lit(-(-rows // block_rows))).alias("block")
+    plain = frame.select(*columns, block)
+
+    def exchange(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(CYCLE_KEY, ignore_index=True)
+        dice = np.random.default_rng([seed, int(part["fold"].iloc[0]), int(part["block"].iloc[0])])
+        for name, other in zip(FEATURE_COLUMNS, others):
+            part[other] = dice.permutation(part[name].to_numpy())
+        return part[[*columns, *others]]
+
+    schema = StructType([*plain.select(*columns).schema.fields, *[StructField(c, DoubleType()) for c in others]])
+    return plain.groupBy("fold", "block").applyInPandas(exchange, schema)
+
+
+def feature_importance(frame: DataFrame, scrambled: DataFrame, k: int = FOLDS, **params) -> DataFrame:
+    """How much worse unseen cycles are predicted when one charge feature is scrambled.
+
+    ``frame`` is a training frame and ``scrambled`` its rows from
+    :func:`scramble_features`. One row per target and feature: the mean absolute
+    error of out-of-fold predictions, the same with the feature scrambled, and the difference.
+    """
+    results = []
+    for label in TARGETS:
+        errors = []
+        for f in range(k):
+            model = fit_forest(frame.filter(F.col("fold") != f), label, **params)
+            scored = scrambled.filter(F.col("fold") == f)
+            for name in ["", *FEATURE_COLUMNS]:
+                inputs = [f"other_{c}" if c == name else c for c in FEATURE_COLUMNS]
+                scored = VectorAssembler(inputCols=inputs, outputCol=f"features_{name}").transform(scored)
+                scored = model.copy().setFeaturesCol(f"features_{name}").setPredictionCol(f"by_{name}").transform(scored)
+            errors.append(scored.select(*[F.abs(F.col(label) - F.col(f"by_{name}")).alias(f"by_{name}") for name in ["", *FEATURE_COLUMNS]]))
+        # All means come from one pass, so that equal predictions give equal errors.
+        means = reduce(DataFrame.unionByName, errors).agg(*[F.avg(f"by_{name}").alias(f"by_{name}") for name in ["", *FEATURE_COLUMNS]])
+        results.append(means.select(F.lit(label).alias("target"), F.col("by_").alias("mae"), F.inline(F.array(*[
+            F.struct(F.lit(name).alias("feature"), F.col(f"by_{name}").alias("mae_scrambled")) for name in FEATURE_COLUMNS]))))
+    return reduce(DataFrame.unionByName, results).select(
+        "target", "feature", "mae", "mae_scrambled", (F.col("mae_scrambled") - F.col("mae")).alias("importance"))

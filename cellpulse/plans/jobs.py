@@ -252,3 +252,20 @@ def health_intervals(tel: DataFrame, lines: DataFrame, out_dir: str, oem: str =
         (F.col(f"{label}_pred") + margins[label]).alias(f"{label}_hi"))]
     write_table(grades.select("oem", "cell_id", "cycle_id", *ranges), f"{out_dir}/intervals")
     return spark.read.parquet(f"{out_dir}/intervals")
+
+
+def feature_importance(tel: DataFrame, out_dir: str, oem: str = DEFAULT_OEM, k: int = FOLDS, seed: int = SAMPLE_SEED,
+                       **params) -> DataFrame:
+    """Which charging statistics carry the signal for health and power of one OEM's cells.
+
+    Stops with ValueError if there are fewer complete cycles than folds. The
+    result is written to ``{out_dir}/importance``.
+    """
+    spark = tel.sparkSession
+    frame = prepare_training(tel, out_dir, oem, k).cache()
+    try:
+        write_table(M.scramble_features(frame, frame.count(), seed), f"{out_dir}/scrambled")
+        write_table(M.feature_importance(frame, spark.read.parquet(f"{out_dir}/scrambled"), k, **params), f"{out_dir}/importance")
+    finally:
+        frame.unpersist()
+    return spark.read.parquet(f"{out_dir}/importance")

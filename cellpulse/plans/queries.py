@@ -403,6 +403,11 @@ def health_intervals(spark, d):
     return J.health_intervals(_tel(spark, d), raw_log_lines(spark, d), scratch_path(spark, "health_intervals"))
 
 
+def feature_importance(spark, d):
+    """How much worse health and power of unseen cycles are predicted when one charging statistic is scrambled."""
+    return J.feature_importance(_tel(spark, d), scratch_path(spark, "feature_importance"))
+
+
 # --- whole jobs and sinks ----------------------------------------------------------
 
 def identify_energy_column(spark, d):

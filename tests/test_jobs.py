@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
-from cellpulse.config import CYCLE_KEY
+from cellpulse.config import CYCLE_KEY, FEATURE_COLUMNS
+from cellpulse.operators import model
 from cellpulse.operators.health import charge_features, training_table
 from cellpulse.plans import jobs as J
 from cellpulse.sources.cycler import parse_telemetry
@@ -92,6 +95,28 @@ def test_ranges_hold_the_stated_share(spark, tel, folder, workdir):
         J.health_intervals(tel, lines, workdir, coverage=1.5)
 
 
+def test_only_useful_features_matter(spark, workdir):
+    # Made-up cycles whose health follows from one statistic; one says nothing and one never changes.
+    rng = random.Random(6)
+    rows = []
+    for n in range(600):
+        v = {c: rng.random() for c in FEATURE_COLUMNS} | {"chg_time": 3.0}
+        rows.append(("OEM1", n // 20, n % 20, n // 120, *v.values(), v["chg_v_mean"], 1 - v["chg_v_mean"]))
+    columns = [*CYCLE_KEY, "fold", *FEATURE_COLUMNS, "soh", "sop"]
+    table = spark.createDataFrame(rows, columns).repartition(4, *CYCLE_KEY).sortWithinPartitions(*CYCLE_KEY)
+    frame = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(table)
+    scrambled = model.scramble_features(frame, 600, block_rows=100)
+    for name in FEATURE_COLUMNS:
+        values = scrambled.groupBy("fold").agg(F.sort_array(F.collect_list(name)), F.sort_array(F.collect_list(f"other_{name}")))
+        assert all(r[1] == r[2] for r in values.collect())
+    found = {(r["target"], r["feature"]): r for r in model.feature_importance(frame, scrambled, **SMALL).collect()}
+    assert len(found) == 14 and len({r["mae"] for r in found.values()}) == 2
+    for target in ("soh", "sop"):
+        assert found[target, "chg_v_mean"]["importance"] > 0.1
+        assert found[target, "chg_time"]["importance"] == 0
+        assert abs(found[target, "chg_i_mean"]["importance"]) < 0.02
+
+
 def test_comparison_tables_agree(spark, folder, workdir):
     cells = J.compare_oems(cycler_samples(spark, folder), oem_sources(spark, folder), workdir)
     read = lambda name: spark.read.parquet(f"{workdir}/{name}")
