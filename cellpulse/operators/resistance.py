@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellpulse.config import CELL_KEY, CYCLE_KEY, MAX_OHM, MIN_OHM, REST_MA, THRESHOLD_MA, materialize
 from cellpulse.functions.physics import dcir_parts
 from cellpulse.operators.quantiles import exact_percentiles
-from cellpulse.operators.sequence import ORDER_COLUMNS, epoch_seconds, with_previous
+from cellpulse.operators.sequence import KEY, ORDER_COLUMNS, epoch_seconds, with_previous
 
 EDGE_COLUMNS = ["oem", "cell_id", "cycle_id", "source_file", "line_no", "ts",
                 "prev_current_ma", "prev_voltage_mv", "current_ma", "voltage_mv"]
@@ -74,16 +74,24 @@ def valid_edges(tel: DataFrame, rest_ma: float = REST_MA, threshold_ma: float =
                              min_ohm, max_ohm)
 
 
-def cell_metrics(tel: DataFrame, **params) -> DataFrame:
+def cell_metrics(tel: DataFrame, rest_ma: float = REST_MA, threshold_ma: float = THRESHOLD_MA,
+                 min_ohm: float = MIN_OHM, max_ohm: float = MAX_OHM) -> DataFrame:
     """Per-cell capacity and median resistance; cells lacking either drop out.
 
-    The valid edges (about one per cycle) are written once below the
-    checkpoint root, since the exact median reads them three times.
+    One pass over the samples finds both the edges and, for each part of a cell's
+    history, the discharge rows with the largest capacity. These few rows
+    are written once below the checkpoint root, since the exact median reads them three times.
     """
-    threshold = params.get("threshold_ma", THRESHOLD_MA)
-    cap = cell_capacity(tel, threshold)
-    dcir = cell_dcir(materialize(valid_edges(tel, **params), "valid_edges")).drop("n_edges")
-    return cap.join(dcir, CELL_KEY, "inner").select(*CELL_KEY, "capacity_mah", "dcir_ohm")
+    base = tel.filter(F.col("cell_id").isNotNull()).select(*ORDER_COLUMNS, "capacity_mah")
+    discharge = F.col("current_ma") < -threshold_ma
+    top = F.max(F.when(discharge, F.col("capacity_mah"))).over(Window.partitionBy(*CELL_KEY, KEY))
+    seen = with_previous(base, ["current_ma", "voltage_mv"]).withColumns({
+        "_edge": F.coalesce(F.abs(F.col("prev_current_ma")) < rest_ma, F.lit(False)), "_top": top})
+    telling = materialize(seen.filter(discharge & (F.col("_edge") | (F.col("capacity_mah") == F.col("_top")))).select(
+        *EDGE_COLUMNS, "capacity_mah", "_edge"), "edges-and-capacity")
+    cap = telling.groupBy(*CELL_KEY).agg(F.max("capacity_mah").alias("capacity_mah"))
+    valid = filter_valid_dcir(transition_dcir(telling.filter("_edge")), min_ohm, max_ohm)
+    return cap.join(cell_dcir(valid).drop("n_edges"), CELL_KEY).select(*CELL_KEY, "capacity_mah", "dcir_ohm")
 
 
 def resistance_since_charge(tel: DataFrame, valid: DataFrame, threshold_ma: float = THRESHOLD_MA,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,19 +34,31 @@ def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "" and text.endswith("\n"):
-                        lines.pop()
-                    for start in range(0, len(lines), BATCH_LINES):
-                        chunk = [ln[:-1] if ln.endswith("\r") else ln
-                                 for ln in lines[start:start + BATCH_LINES]]
+                    for start, lines in _line_batches(zf, info):
                         yield pd.DataFrame({
                             "oem": oem, "archive": archive, "member": info.filename,
-                            "line_no": range(start + 1, start + 1 + len(chunk)), "line": chunk,
+                            "line_no": range(start + 1, start + 1 + len(lines)), "line": lines,
                         })
 
 
+def _line_batches(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple[int, list[str]]]:
+    """A member's lines as it is unpacked, up to ``BATCH_LINES`` at once, each batch with how many came before.
+
+    A member without content has one empty line.
+    """
+    start = 0
+    with zf.open(info) as member:
+        while True:
+            lines = [line.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+                     for line in islice(member, BATCH_LINES)]
+            if not lines and start:
+                return
+            yield start, lines or [""]
+            start += len(lines)
+            if not lines:
+                return
+
+
 def merge_raw_logs(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     """Concatenate all text logs inside the zip archives of each OEM folder.
 
