@@ -89,6 +89,36 @@ def test_main_text():
     assert [html.main_text(x) for x in (None, "", "<", "<nav>x</nav>")] == ["", "", html.main_text("<"), ""]
 
 
+PARTS = [f"This is paragraph {k} of a text that was made up to test how main text is told from the rest." for k in range(10)]
+LINES = "".join(f"<p>{x}</p>" for x in PARTS)
+MENU = "<ul><li><a href=/>Home</a></li><li><a href=/a>About us</a></li><li><a href=/n>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><h1>Title</h1>{LINES}",
+    f"<body>{MENU}<h1>Title</h1>{LINES}<div>&copy; 2020 Someone. All rights reserved.</div>",
+    f"<div class=container><h1>Title</h1>{LINES}</div>",
+    f"<div>{MENU}</div><div><h1>Title</h1>{LINES.replace('p>', 'div>')}</div>",
+    f"<article><header class=entry-header><h1>Title</h1></header>{LINES}<footer>Posted in <a>News</a></footer></article>",
+    f"<article><h1>Title</h1>{LINES.replace('<p>', '<p class=share-price>')}</article>",
+    f"<article><h1>Title</h1>{LINES}<ol class=commentlist><li><p>{PARTS[0] * 3}</p><li>Thanks!</ol></article>",
+    f"<article><h1>Title</h1>{LINES}</article><section id=comments><article><p>{PARTS[0] * 3}</article></section>",
+    f"<main><div class=topnav>{MENU}</div><h1>Title</h1>{LINES}</main>",
+    f"<main><h1>Title</h1>{LINES.replace('</p>', f'</p><div class=ad>{PARTS[1] * 9}</div>', 1)}<aside>{LINES}</aside></main>",
+    f"<body class=has-sidebar><form><div class=with-sidebar><h1>Title</h1>{LINES}</div><div class=sidebar>{PARTS[1]}</div></form>",
+    f"<article class='post tag-cookies comments-open'><h1><a>Title</a></h1>{LINES}</article>",
+])
+def test_main_text_of_many_kinds_of_pages(page):
+    assert html.main_text(page).split("\n") == ["Title", *PARTS]
+
+
+def test_neighbours_decide_on_blocks_in_doubt():
+    link = "<p><a href=/x>See also the other text</a></p>"
+    inside = LINES.replace("</p>", f"</p>{link}", 1)
+    assert "See also" in html.main_text(f"<main>{inside}</main>")
+    assert "See also" not in html.main_text(f"<main>{LINES}<div>{link * 9}</div></main>")
+
+
 def test_odd_and_long_pages():
     assert html.main_text("<article><p>One<![foo]><![ ]> and two.<![endif]--><p>Three.") == "One and two.\nThree."
     blocks = [f"Block {k} " + "of text " * (k % 40) for k in range(20_000)]
