@@ -1,11 +1,11 @@
 """Language-model scores from n-gram counts kept in a log-frequency Bloom filter.
 
 The filter holds each n-gram once for every power of two that its count
-reaches. A lookup asks for one level after the other until the filter says no,
-which gives the count to within a factor of two from a few bits per n-gram.
-Workers get the filter as a broadcast of bounded size. Exact counts of single
-words, which the plain word-frequency score needs, come from a bounded table of
-frequent words and a join for the rest.
+reaches, from two on. A lookup asks for one level after the other until the filter
+says no, and takes the mean count of that level. Workers get the filter as a
+broadcast of bounded size. The written tables keep every count: word pairs that the
+filter doesn't hold are looked up there by a join, and so are exact counts of words
+that the plain word-frequency score needs and the table of frequent words lacks.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from cellpulse.llm.text import chunks, column_bytes, mix, words
 
 END = np.uint64(0x5851F42D4C957F2D)  # the token after the last word; also what stands before the first
 ADDED = 0.1            # smoothing of the plain score: added to every count
-RARE = 0.5             # count assumed for a word that is too rare for the filter
+RARE = 0.5             # count that the pair model gives a word that is too rare for the filter
 PAIR_SHARES = (0.02, 0.2, 0.6, 0.95)  # the model is an even mixture of models that rely on pairs to these degrees
 BLOCK_BITS = 20        # a filter is made of blocks of 2**20 bits
-MAX_BLOCKS = 256       # 32 MB
-BITS_PER_ENTRY = 4.5
+MAX_BLOCKS = 256       # 32 MB, of which words fill a quarter at most
+BITS_PER_ENTRY = 10    # with three probes, under 2 % of absent n-grams seem present
 MAX_FREQUENT = 500_000  # words in the table of exact counts, 8 MB
 BUFFER = 1_000_000      # counted n-grams that a task holds before it passes them on
 
@@ -99,19 +99,23 @@ class NgramModel:
 
     blocks: int
     bits: np.ndarray            # the filter's bytes
-    smallest: float             # the count that the filter's first level stands for
+    word_counts: np.ndarray     # mean count of the words at each level of the filter; 0 for those it lacks
+    pair_counts: np.ndarray     # the same for pairs
+    all_repeated: bool          # the filter holds every pair that occurs twice
     frequent: np.ndarray        # hashes of frequent words, sorted
     frequent_counts: np.ndarray
     tokens: int                 # all tokens learned from
     vocabulary: int             # distinct ones
     singles: DataFrame          # gram, n
+    rare_pairs: DataFrame       # gram, n of the pairs that the filter lacks
 
-    def count(self, grams: np.ndarray) -> np.ndarray:
+    def count(self, grams: np.ndarray, level_counts: np.ndarray) -> np.ndarray:
         """About how often each n-gram occurs; 0 if the filter doesn't hold it."""
+        grams, back = np.unique(grams, return_inverse=True)
         levels = np.zeros(len(grams), np.int64)
         block = (grams >> np.uint64(32)) % np.uint64(self.blocks) << np.uint64(BLOCK_BITS)
         alive = np.arange(len(grams))
-        for level in range(1, 64):
+        for level in range(1, len(level_counts)):
             there = np.ones(len(alive), bool)
             for at in _probes(grams[alive], level):
                 at += block[alive]
@@ -120,7 +124,7 @@ class NgramModel:
             if not len(alive):
                 break
             levels[alive] = level
-        return np.where(levels > 0, 0.7 * self.smallest * 2.0 ** levels, 0.0)
+        return level_counts[levels][back]
 
     def exact(self, tokens: np.ndarray) -> np.ndarray:
         """Count of each frequent word; 0 for others."""
@@ -139,113 +143,160 @@ def fit_ngrams(docs: DataFrame, text: str = "text") -> NgramModel:
 
     The table of frequent words and the filter have fixed largest sizes. When
     the n-grams outgrow the filter, it begins at the next power of two of the
-    count. A null or empty text has one token, its end.
+    count, and more pairs are left to the table. A null or empty text has one token, its end.
     """
     texts = docs.select(F.col(text).alias("text"))
     counted = lambda pairs: (texts.mapInArrow(_count(pairs), "gram long, n long")
                              .groupBy("gram").agg(F.sum("n").alias("n")))
-    singles = materialize(counted(False), "word-counts")
-    pairs = materialize(counted(True).filter("n > 1"), "pair-counts")
+    singles, pairs = materialize(counted(False), "word-counts"), materialize(counted(True), "pair-counts")
     size = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    def start(of: DataFrame, step: int, cost, most: float) -> int:
-        """The lowest level from which on everything fits."""
-        total, found = 0, 0
-        for row in of.groupBy(_level("n", step).alias("level")).count().orderBy(F.desc("level")).collect():
-            total += cost(row)
-            if total > most:
-                return row["level"] + 1
-            found = row["level"]
-        return found
-
-    least = start(singles, 8, lambda r: r["count"], MAX_FREQUENT)
+    least = 0
+    total = 0
+    for row in singles.groupBy(_level("n", 8).alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > MAX_FREQUENT:
+            least = row["level"] + 1
+            break
     frequent = singles.filter(_level("n", 8) >= least).toPandas().sort_values("gram", key=lambda g: g.astype("uint64"))
-    grams = singles.filter("n > 1").unionByName(pairs)
-    capacity = (MAX_BLOCKS << BLOCK_BITS) / BITS_PER_ENTRY
-    first = max(1, start(grams, 1, lambda r: r["count"] * r["level"], capacity))
-    entries = grams.filter(_level("n") >= first).agg(F.sum(_level("n") - first + 1)).first()[0] or 0
-    blocks = int(min(MAX_BLOCKS, entries * BITS_PER_ENTRY // (1 << BLOCK_BITS) + 1))
+
+    room = (MAX_BLOCKS << BLOCK_BITS) / BITS_PER_ENTRY
+    first_word, word_counts, word_entries = _levels(singles, room / 4)
+    first_pair, pair_counts, pair_entries = _levels(pairs, room - word_entries)
+    blocks = max(1, min(MAX_BLOCKS, int((word_entries + pair_entries) * BITS_PER_ENTRY // (1 << BLOCK_BITS)) + 1))
     block = F.pmod(F.shiftrightunsigned("gram", 32), F.lit(blocks)).cast("int")
-    rows = (grams.filter(_level("n") >= first)
-            .select(block.alias("block"), "gram", (_level("n") - first + 1).alias("level"))
+    held = lambda of, first: of.filter(_level("n") >= first).select(
+        block.alias("block"), "gram", (_level("n") - first + 1).alias("level"))
+    rows = (held(singles, first_word).unionByName(held(pairs, first_pair))
             .groupBy("block").applyInPandas(_block_bits, "block int, bits binary").collect())  # MAX_BLOCKS rows at most
     bits = np.zeros((blocks, (1 << BLOCK_BITS) // 8), np.uint8)
     for row in rows:
         bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return NgramModel(blocks, bits.ravel(), 2.0 ** (first - 1), frequent["gram"].to_numpy(np.int64).view(np.uint64),
-                      frequent["n"].to_numpy(np.int64), size[0], size[1], singles)
+    return NgramModel(blocks, bits.ravel(), word_counts, pair_counts, first_pair == 1,
+                      frequent["gram"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64),
+                      size[0], size[1], singles, pairs.filter(_level("n") < first_pair))
+
+
+def _levels(counts: DataFrame, most: float) -> tuple[int, np.ndarray, int]:
+    """The lowest power of two from which on all n-grams fit, the mean count at each level, and the entries used.
+
+    An n-gram takes one entry for each level up to its own.
+    """
+    found = {r["level"]: r for r in counts.filter("n > 1").groupBy(_level("n").alias("level"))
+             .agg(F.count("*").alias("grams"), F.avg("n").alias("mean")).collect()}
+    top = max(found, default=0)
+    first, reached, entries = top + 1, 0, 0
+    for level in range(top, 0, -1):
+        reached += found[level]["grams"] if level in found else 0
+        if entries + reached > most:
+            break
+        first, entries = level, entries + reached
+    means = [found[k]["mean"] if k in found else 1.4 * 2.0**k for k in range(first, top + 1)]
+    return first, np.array([0.0, *means]), entries
 
 
-_SCORED = "n_tokens long, n_known long, base_score double, score double, print1 long, print2 long, rare array<long>"
+_SCORED = ("struct<n_tokens: long, n_known: long, base_score: double, models: array<double>, print1: long, print2: long, "
+           "rare: array<long>, pairs: array<struct<gram: long, share: float, single: float>>>")
 
 
-def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", learned: Column | None = None) -> DataFrame:
     """Add n_tokens, n_known, base_score and score to every row of ``docs``.
 
     ``score`` is the log10 probability of the text under word pairs mixed with
     single words. ``base_score`` is that of its words alone, from exact
     counts with 0.1 added to each; ``n_known`` tokens occur in the texts learned
-    from. Null and empty texts have one token, the end. Rows are scored by
-    their text, whatever their other columns hold.
+    from. ``learned`` says which rows the model was fitted on: their pairs occur at least
+    once, so that most need no lookup in the table. Null and empty texts have one token, the
+    end. Rows are scored by their text, whatever their other columns hold or are called.
     """
     bulk = docs.sparkSession.sparkContext.broadcast(
-        (model.blocks, model.bits, model.smallest, model.frequent, model.frequent_counts))
+        (model.blocks, model.bits, model.word_counts, model.pair_counts, model.all_repeated, model.frequent,
+         model.frequent_counts))
     total, vocabulary = model.tokens, model.vocabulary
     room = total + ADDED * (vocabulary + 1)
 
-    @F.arrow_udf(f"struct<{_SCORED.replace(' long', ': long').replace(' double', ': double').replace(' array', ': array')}>")
-    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = NgramModel(*bulk.value, total, vocabulary, None)
-        for column in columns:
-            out = [_scored(held, part.column("text"), room)
-                   for part in chunks(pa.RecordBatch.from_arrays([column], ["text"]))]
-            yield pa.concat_arrays(out or [_scored(held, column, room)])
-
-    scored = materialize(docs.withColumn("_s", score(F.col(text))).drop(text), "first-scores")
-    rare = (
-        scored.filter(F.size("_s.rare") > 0).select("_s.print1", "_s.print2", "_s.rare").dropDuplicates(["print1", "print2"])
-        .select("print1", "print2", F.explode("rare").alias("gram")).join(model.singles, "gram")
-        # What an unknown word was given at first is replaced by what its count deserves.
-        .groupBy("print1", "print2").agg(F.count("*").alias("more_known"),
-                                         F.sum(F.log10((F.col("n") + ADDED) / ADDED)).alias("more"))
-    )
+    @F.arrow_udf(_SCORED)
+    def score(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        held = NgramModel(*bulk.value, total, vocabulary, None, None)
+        for column, known in columns:
+            batch = pa.RecordBatch.from_arrays([column, known], ["text", "known"])
+            out = [_scored(held, part.column("text"), part.column("known"), room) for part in chunks(batch)]
+            yield pa.concat_arrays(out or [_scored(held, column, known, room)])
+
     kept = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "base_score", "score")]
+    known = F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))
+    scored = materialize(docs.select((F.struct(*kept) if kept else F.lit(0)).alias("doc"), score(F.col(text), known).alias("s"),
+                                     known.alias("known")), "first-scores")
+    key = ["print1", "print2", "known"]
+
+    def looked_up(column: str, table: DataFrame, *sums: Column) -> DataFrame:
+        """Sums over what the table says about the n-grams in ``column``, once for each distinct text."""
+        asked = scored.filter(F.size(f"s.{column}") > 0).select("s.print1", "s.print2", "known", f"s.{column}")
+        return (asked.dropDuplicates(key).select(*key, F.explode(column).alias("x"))
+                .select(*key, *(["x.*"] if column == "pairs" else [F.col("x").alias("gram")]))
+                .join(table, "gram").groupBy(*key).agg(*sums))
+
+    # What an unknown word or pair was given at first is replaced by what its count deserves.
+    words_found = looked_up("rare", model.singles, F.count("*").alias("more_known"),
+                            F.sum(F.log10((F.col("n") + ADDED) / ADDED)).alias("more"))
+    follows = F.least(F.lit(1.0), F.col("n") * F.col("share"))
+    pairs_found = looked_up("pairs", model.rare_pairs, F.array(*[
+        F.sum(F.log10(1 + share * follows / ((1 - share) * F.col("single")))) for share in PAIR_SHARES]).alias("gains"))
+    models = [F.col("s.models")[k] + F.coalesce(F.col("gains")[k], F.lit(0.0)) for k in range(len(PAIR_SHARES))]
+    best = F.greatest(*models)
+    mean = sum((F.pow(F.lit(10.0), m - best) for m in models), F.lit(0.0)) / len(models)
     return (
-        scored.withColumns({"print1": F.col("_s.print1"), "print2": F.col("_s.print2")})
-        .join(rare, ["print1", "print2"], "left")
-        .select(*kept, "_s.n_tokens", (F.col("_s.n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-                (F.col("_s.base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "_s.score")
+        scored.withColumns({"print1": F.col("s.print1"), "print2": F.col("s.print2")})
+        .join(words_found, key, "left").join(pairs_found, key, "left")
+        .select(*[F.col("doc")[c].alias(c) for c in kept], "s.n_tokens",
+                (F.col("s.n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+                (F.col("s.base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+                (best + F.log10(mean)).alias("score"))
     )
 
 
-def _scored(model: NgramModel, column: pa.Array, room: float) -> pa.Array:
-    """First scores of each text, its fingerprint, and the words whose exact count is still to be looked up."""
+def _scored(model: NgramModel, column: pa.Array, known: pa.Array, room: float) -> pa.Array:
+    """First scores of each text, its fingerprint, and the words and pairs whose count is still to be looked up."""
     tokens, owner = _tokens(column)
     n = len(column)
     per_text = lambda values: np.bincount(owner, values, n)
     exact = model.exact(tokens)
-    rough = np.where(exact > 0, exact, np.maximum(RARE, model.count(tokens)))
+    known = known.to_numpy(zero_copy_only=False).astype(bool)[owner]
+    rough = np.where(exact > 0, exact, np.maximum(np.where(known, 1, RARE), model.count(tokens, model.word_counts)))
     before = np.r_[0, rough[:-1]]
     first = np.r_[True, owner[1:] != owner[:-1]][:len(owner)]
     end = max(1, int(model.exact(np.array([END]))[0]))
     before[first] = end
     single = np.minimum(1.0, (rough + ADDED) / room)
-    follows = np.minimum(model.count(_pairs(tokens, owner)), np.minimum(before, rough)) / before
-    models = np.stack([per_text(np.log10(share * follows + (1 - share) * single)) for share in PAIR_SHARES])
-    best = models.max(axis=0)
-    score = best + np.log10(np.mean(10.0 ** (models - best), axis=0))
+    pairs = _pairs(tokens, owner)
+    count = model.count(pairs, model.pair_counts)
+    absent = count == 0
+    if model.all_repeated:
+        # A text that was learned from has no unseen pair: what the filter lacks occurs once.
+        once = absent & known
+        count[once] = 1
+        absent &= ~once
+    follows = np.minimum(count, np.minimum(before, rough)) / before
+    models = np.stack([per_text(np.log10(share * follows + (1 - share) * single)) for share in PAIR_SHARES], axis=1)
     unsure = np.flatnonzero(exact == 0)
-    counts = np.bincount(owner[unsure], minlength=n)
     place = np.arange(len(tokens), dtype=np.uint64)
     prints = []
     for salt in (1, 2):
         running = np.cumsum(mix(tokens + np.uint64(salt) + (place - place[first][owner]) * np.uint64(0x9E3779B97F4A7C15)))
         ends = running[np.cumsum(np.bincount(owner, minlength=n)) - 1] if n else running
         prints.append((ends - np.r_[np.uint64(0), ends[:-1]])[:n])
-    rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()),
-                                    pa.array(tokens[unsure].view(np.int64)))
+
+    def lists(at, values):
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(owner[at], minlength=n))], pa.int32()), values)
+
+    absent = np.flatnonzero(absent)
+    asked = pa.StructArray.from_arrays(
+        [pa.array(pairs[absent].view(np.int64)), pa.array((1 / before[absent]).astype(np.float32)),
+         pa.array(single[absent].astype(np.float32))], ["gram", "share", "single"])
     columns = {
         "n_tokens": pa.array(np.bincount(owner, minlength=n)), "n_known": pa.array(per_text(exact > 0).astype(np.int64)),
-        "base_score": pa.array(per_text(np.log10((exact + ADDED) / room))), "score": pa.array(score),
-        "print1": pa.array(prints[0].view(np.int64)), "print2": pa.array(prints[1].view(np.int64)), "rare": rare}
+        "base_score": pa.array(per_text(np.log10((exact + ADDED) / room))),
+        "models": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(PAIR_SHARES), pa.int32()), pa.array(models.ravel())),
+        "print1": pa.array(prints[0].view(np.int64)), "print2": pa.array(prints[1].view(np.int64)),
+        "rare": lists(unsure, pa.array(tokens[unsure].view(np.int64))), "pairs": lists(absent, asked)}
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

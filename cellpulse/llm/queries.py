@@ -49,7 +49,8 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(_remainder("doc_id", 10) == 0, F.lit(False))
     model = ngram_lm.fit_ngrams(docs.filter(~held_out))
-    return ngram_lm.score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+    return ngram_lm.score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model,
+                                learned=~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 

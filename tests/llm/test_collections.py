@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellpulse.llm import near_dups, ngram_lm, repeats
 
@@ -83,17 +84,35 @@ def test_texts_without_id_stay_apart(spark, made_up):
     assert got == sorted([(n, 0), (n, n), (len(clean), 0), (n + 1 + len(tail), n)])
 
 
-def test_scores(spark, texts):
-    docs = _table(spark, texts)
+@pytest.mark.parametrize("blocks, learned, error", [(256, True, 0.1), (256, False, 0.1), (0, True, 1e-5), (0, False, 1e-5)])
+def test_scores(spark, texts, monkeypatch, blocks, learned, error):
+    """Scores equal a plain model, to a small error a token with a filter and exactly without room for one."""
+    monkeypatch.setattr(ngram_lm, "MAX_BLOCKS", blocks)
+    docs = _table(spark, texts).withColumns({"print1": F.lit(7), "more": F.lit("x"), "s": F.lit(1)})
     tokens = [(t or "").lower().split() + ["\n"] for t in texts]
     train = Counter(w for t in tokens[10:] for w in t)
+    pairs = Counter(p for t in tokens[10:] for p in zip(["\n", *t], t))
     n, v = sum(train.values()), len(train)
-    model = ngram_lm.fit_ngrams(docs.filter("doc_id >= 10"))
+    seen = F.col("doc_id") >= 10
+    model = ngram_lm.fit_ngrams(docs.filter(seen))
     assert (model.tokens, model.vocabulary) == (n, v)
-    for r in ngram_lm.score_texts(docs, model).collect():
+
+    def plain(words):
+        count = lambda w: train[w] or 0.5
+        sums = [sum(math.log10(share * min(1, pairs[a, b] / count(a)) + (1 - share) * (count(b) + 0.1) / (n + 0.1 * (v + 1)))
+                    for a, b in zip(["\n", *words], words)) for share in ngram_lm.PAIR_SHARES]
+        return max(sums) + math.log10(sum(10 ** (x - max(sums)) for x in sums) / len(sums))
+
+    rows = ngram_lm.score_texts(docs, model, learned=seen if learned else None).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
         words = tokens[r["doc_id"]]
-        assert (r["n_tokens"], r["n_known"]) == (len(words), sum(w in train for w in words))
+        assert (r["n_tokens"], r["n_known"], r["print1"], r["more"]) == (len(words), sum(w in train for w in words), 7, "x")
         assert math.isclose(r["base_score"], sum(math.log10((train[w] + 0.1) / (n + 0.1 * (v + 1))) for w in words), rel_tol=1e-9)
-        assert r["score"] < 0
+        assert abs(r["score"] - plain(words)) <= error * len(words), (r["doc_id"], r["score"], plain(words))
+
+
+def test_scores_without_a_collection(spark, texts):
+    docs = _table(spark, texts)
     none = ngram_lm.fit_ngrams(docs.limit(0))
     assert ngram_lm.score_texts(docs, none).filter("score <= 0 and n_known = 0").count() == len(texts)
