@@ -47,7 +47,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, passes:
         # The level of words per weight if exactly the sources before this one are full.
         .withColumn("level", (F.sum("source_size").over(everything) - F.coalesce(F.sum(full).over(before), F.lit(0.0)))
                     / F.sum("weight").over(rest))
-        .withColumn("level", F.min(F.when(F.col("fills_at") >= F.col("level"), F.struct("fills_at", "level")))
+        # The first source that isn't full has the true one; sources that fill at the same level have an order, too.
+        .withColumn("place", F.row_number().over(filling))
+        .withColumn("level", F.min(F.when(F.col("fills_at") >= F.col("level"), F.struct("place", "level")))
                     .over(everything)["level"])
         .select("source", "source_size",
                 F.least(full, F.coalesce("level", F.lit(0.0)) * F.col("weight")).alias("target"))

@@ -193,3 +193,10 @@ def test_mix_reaches_its_targets(spark, made_up, n):
     assert abs(sum(targets.values()) - total) < 1e-6 * max(1, total)
     assert mixing.mixed_documents(docs).count() == sum(r["copies"] for r in got)
     assert sorted(got, key=str) == sorted(mixing.mix_sources(docs.repartition(3)).collect(), key=str)
+
+
+def test_sources_that_fill_at_the_same_level(spark):
+    sizes = spark.createDataFrame([("a", 4000), ("b", 4000), ("c", 80), (None, 4000)], "source string, size long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
+    level = (12080 - 240) / 12
+    assert got == pytest.approx({"a": 5 * level, "b": 2 * level, "c": 240, None: 5 * level})
