@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
+from cellpulse.config import CYCLE_KEY, FEATURE_COLUMNS
 from cellpulse.operators import model as M
 from cellpulse.operators.health import training_table
 from cellpulse.sources.cycler import parse_telemetry
@@ -60,3 +64,23 @@ def test_cv_summary_shape(spark):
         "oem string, cell_id bigint, cycle_id bigint, target string, fold int, actual double, prediction double")
     r = M.cv_summary(pred, 5).first()
     assert r.cv == 5 and r.soh_mape_pct == pytest.approx(10.0) and r.sop_mae == pytest.approx(0.1)
+
+
+def test_deep_forest_grown_in_parts_is_what_it_stores(spark, workdir):
+    # Made-up cycles: health follows from two statistics, so nearly every cycle needs a leaf of its own.
+    rng = random.Random(3)
+    rows = []
+    for n in range(400):
+        v = [rng.random() for _ in FEATURE_COLUMNS]
+        rows.append(("OEM1", n // 20, n % 20, *v, v[0] + v[1] ** 2, 0.5))
+    frame = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(
+        spark.createDataFrame(rows, [*CYCLE_KEY, *FEATURE_COLUMNS, "soh", "sop"]))
+    forest = M.fit_forest(frame, "soh", num_trees=20, part_rows=150)
+    assert forest.nodes.select("part").distinct().count() > 2
+    assert forest.nodes.filter("part = 0 and tree = 0").count() > 50
+    forest.save(frame, f"{workdir}/model")
+    own = {tuple(r[:2]): r[2:] for r in M.predict(forest, frame, "soh").select("cell_id", "cycle_id", "actual", "prediction").collect()}
+    stored = RandomForestRegressionModel.load(f"{workdir}/model").transform(frame)
+    assert {tuple(r[:2]): r[2] for r in stored.select("cell_id", "cycle_id", "prediction").collect()} == {
+        key: pytest.approx(prediction, abs=1e-12) for key, (_, prediction) in own.items()}
+    assert sum(abs(actual - prediction) for actual, prediction in own.values()) / 400 < 0.03
