@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellpulse.operators import sessions
 from cellpulse.operators.health import training_table
 from cellpulse.operators.resistance import cell_capacity, cell_metrics
-from cellpulse.plans.incremental import read_metrics, upsert_cell_metrics
+from cellpulse.plans.incremental import batch_key, read_metrics, upsert_cell_metrics
 from cellpulse.sources.cycler import parse_telemetry
 from cellpulse.sources.tables import cycler_samples
 from cellpulse.streaming import jobs as SJ
@@ -88,3 +88,18 @@ def test_upsert_ignores_redelivery(spark, samples, workdir):
         upsert_cell_metrics(spark, samples.filter(F.col("source_file") == name), name, store)
     want = cell_metrics(parse_telemetry(samples))
     assert _rows(read_metrics(spark, store), want.columns) == _rows(want, want.columns)
+
+
+def test_upsert_reads_only_batches_that_share_cells(spark, samples, workdir):
+    store = f"{workdir}/store"
+    cells = sorted(r[0] for r in samples.filter("oem = 'OEM1' and cell_id is not null").select("cell_id").distinct().collect())
+    first, second = samples.filter(F.col("cell_id") == cells[0]), samples.filter(F.col("cell_id") == cells[1])
+    upsert_cell_metrics(spark, first, "first", store)
+    # A made-up fault: the first batch can no longer be read.
+    with open(f"{store}/delivered/batch={batch_key('first')}/part-x.parquet", "w") as f:
+        f.write("not a table")
+    upsert_cell_metrics(spark, second, "second", store)
+    want = cell_metrics(parse_telemetry(first.unionByName(second)))
+    assert _rows(read_metrics(spark, store), want.columns) == _rows(want, want.columns)
+    with pytest.raises(Exception):
+        upsert_cell_metrics(spark, first, "third", store)
