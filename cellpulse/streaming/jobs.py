@@ -102,7 +102,8 @@ def merge_updates(updates: DataFrame, batch_id: int, store: str, key: list[str],
         paths = _paths(ledger, store, buckets)
         merged = (merge or _replace_rows(key))(spark.read.parquet(*paths) if paths else updates.limit(0), updates)
         if buckets:
-            merged.withColumn("_bucket", bucket).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            # One file per part: else each task writes one for every part, and their number grows from batch to batch.
+            merged.withColumn("_bucket", bucket).repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
                 "_bucket").parquet(f"{store}/v={batch_id}")
         else:
             merged.write.mode("overwrite").parquet(f"{store}/v={batch_id}/_bucket=0")

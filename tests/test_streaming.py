@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -75,6 +76,16 @@ def test_unreadable_ledger_stops_the_job(spark, workdir):
     assert not os.path.exists(f"{workdir}/table/v=0")
 
 
+def test_keyed_table_has_one_file_per_part(spark, workdir):
+    for batch in range(2):
+        SJ.merge_updates(spark.range(batch * 500, 1000, numPartitions=4), batch, f"{workdir}/table", ["id"])
+    parts = glob.glob(f"{workdir}/table/v=1/_bucket=*")
+    assert len(parts) == SJ.BUCKETS
+    assert all(len(glob.glob(f"{part}/*.parquet")) == 1 for part in parts)
+    assert sorted(r[0] for r in SJ.read_versioned(spark, f"{workdir}/table").collect()) == list(range(1000))
+
+
+
 def test_stream_cell_metrics_with_late_rows(spark, samples, workdir):
     got = _run(spark, samples, workdir, SJ.stream_cell_metrics)
     want = cell_metrics(parse_telemetry(samples))
