@@ -85,6 +85,12 @@ def test_keyed_table_has_one_file_per_part(spark, workdir):
     assert sorted(r[0] for r in SJ.read_versioned(spark, f"{workdir}/table").collect()) == list(range(1000))
 
 
+def test_delivered_rows_are_parsed_once(spark, samples, workdir):
+    upsert_cell_metrics(spark, samples, "all", f"{workdir}/store")
+    stored = spark.read.parquet(f"{workdir}/store/delivered/batch={batch_key('all')}")
+    want = parse_telemetry(samples)
+    assert _rows(stored, want.columns) == _rows(want, want.columns)
+
 
 def test_stream_cell_metrics_with_late_rows(spark, samples, workdir):
     got = _run(spark, samples, workdir, SJ.stream_cell_metrics)
