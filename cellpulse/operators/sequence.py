@@ -95,10 +95,12 @@ def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **buck
     )
     # Each bucket's last row, taken from the same window pass (same order as
     # the lags, so repeated rows resolve alike); its row number is the count.
+    # It is taken whole: with the same columns on both sides, Spark reads and
+    # shuffles the samples once.
     last = local.filter(F.col("_is_last")).select(
         *CELL_KEY, KEY,
         F.col("_rn").alias("_n"),
-        F.struct(*[F.col(c) for c in cols]).alias("_last"),
+        F.struct(*[F.col(c) for c in tel.columns if c not in CELL_KEY]).alias("_last"),
     )
     acr = _across()
     seam = last.select(

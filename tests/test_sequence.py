@@ -91,3 +91,15 @@ def test_run_sums_match_brute_force(spark, tel, seconds):
     pdf["current_ma"] = pdf["current_ma"].astype(float)
     pdf["current_ma"] = pdf["current_ma"].where(pdf["current_ma"].notna(), -1.0)
     assert got == _brute_runs(pdf)
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_samples_are_read_once(spark, tel, workdir):
+    tel.withColumn("capacity_mah", F.col("voltage_mv") / 2).write.parquet(f"{workdir}/samples")
+    # A column that only the samples themselves need, not their followers.
+    seq = with_previous(spark.read.parquet(f"{workdir}/samples"), ["current_ma"])
+    assert _final_plan(seq.select("cell_id", "prev_current_ma", "capacity_mah")).count("FileScan parquet") == 1
