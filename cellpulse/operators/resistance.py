@@ -106,7 +106,8 @@ def resistance_since_charge(tel: DataFrame, valid: DataFrame, threshold_ma: floa
     Edges and charge rows of a cell are put in order within a day only. Of each day
     its last charge row is carried on to later edges, so no task sorts a whole cell.
     """
-    part = F.floor(epoch_seconds(F.col("ts")) / seconds_per_part).alias("part")
+    # Never null, so that joining by it filters neither side and both share one shuffle.
+    part = F.coalesce(F.floor(epoch_seconds(F.col("ts")) / seconds_per_part), F.lit(0).cast("bigint")).alias("part")
     said = F.struct(F.col("ts").alias("charge_ts"), F.col("capacity_mah").alias("charge_mah"),
                     F.col("voltage_mv").alias("charge_mv"))
     charges = tel.filter(
@@ -116,15 +117,17 @@ def resistance_since_charge(tel: DataFrame, valid: DataFrame, threshold_ma: floa
     edges = valid.filter(F.col("ts").isNotNull()).select(*CELL_KEY, part, "ts", F.struct(*kept).alias("edge"))
 
     within = Window.partitionBy(*CELL_KEY, "part").orderBy("ts", F.col("edge").isNotNull(), "charge")
-    both = charges.unionByName(edges, allowMissingColumns=True).withColumn(
-        "last", F.last("charge", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    both = charges.unionByName(edges, allowMissingColumns=True).select(
+        "*", F.last("charge", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("last"),
+        F.lead(F.lit(1)).over(within).isNull().alias("ends"))
     found = both.filter(F.col("edge").isNotNull())
 
+    # Each part's end is taken with its edge: with the same columns on both sides, Spark reads and shuffles the rows once.
+    end = F.when(F.col("last").isNotNull(), F.struct("last", "edge"))
     earlier = Window.partitionBy(*CELL_KEY).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = charges.groupBy(*CELL_KEY, "part").agg(F.max("charge").alias("charge")).unionByName(
-        edges.select(*CELL_KEY, "part").distinct(), allowMissingColumns=True
-    ).groupBy(*CELL_KEY, "part").agg(F.max("charge").alias("charge")).select(
-        *CELL_KEY, "part", F.last("charge", ignorenulls=True).over(earlier).alias("carried"))
+    carried = both.filter("ends").select(*CELL_KEY, "part", end.alias("end")).select(
+        *CELL_KEY, "part", F.last("end", ignorenulls=True).over(earlier).alias("before")).select(
+        *CELL_KEY, "part", F.col("before.last").alias("carried"))
     last = found.join(carried, [*CELL_KEY, "part"]).withColumn("last", F.coalesce("last", "carried"))
     return last.select(
         *CELL_KEY, "edge.cycle_id", "edge.source_file", "edge.line_no", "ts", "edge.dcir_ohm", "last.charge_ts",

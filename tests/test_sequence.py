@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cellpulse.operators.resistance import resistance_since_charge
 from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous, with_run_sums
 
 T0 = dt.datetime(2024, 1, 1)
@@ -103,3 +104,10 @@ def test_samples_are_read_once(spark, tel, workdir):
     # A column that only the samples themselves need, not their followers.
     seq = with_previous(spark.read.parquet(f"{workdir}/samples"), ["current_ma"])
     assert _final_plan(seq.select("cell_id", "prev_current_ma", "capacity_mah")).count("FileScan parquet") == 1
+
+
+def test_charges_are_read_once(spark, tel, workdir):
+    tel.withColumn("capacity_mah", F.col("voltage_mv") / 2).write.parquet(f"{workdir}/samples")
+    tel.filter("current_ma < -50").withColumn("dcir_ohm", F.lit(0.1)).write.parquet(f"{workdir}/edges")
+    last = resistance_since_charge(spark.read.parquet(f"{workdir}/samples"), spark.read.parquet(f"{workdir}/edges"))
+    assert _final_plan(last).count("FileScan parquet") == 2
