@@ -77,15 +77,19 @@ def _across() -> Window:
     return Window.partitionBy(*CELL_KEY).orderBy(KEY)
 
 
-def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", **bucket_args) -> DataFrame:
+def with_previous(tel: DataFrame, cols: list[str], prefix: str = "prev_", partitions: int | None = None,
+                  **bucket_args) -> DataFrame:
     """Attach the preceding sample's values of ``cols`` within each cell.
 
     Adds ``{prefix}{c}`` for each column, ``_has_prev`` (false for a cell's
     first sample), ``sample_no`` (1-based position in the cell) and the
     bucket key. Rows must have a non-null ``cell_id`` and the columns
-    of ``ORDER_COLUMNS``.
+    of ``ORDER_COLUMNS``. ``partitions`` is the number of tasks that the buckets are
+    dealt to, by default the session's.
     """
     b = with_buckets(tel, **bucket_args)
+    if partitions:
+        b = b.repartition(partitions, *CELL_KEY, KEY)
     w = _local()
     local = b.select(
         "*",

@@ -10,6 +10,7 @@ from cellpulse.functions.physics import calc_power_w, energy_proxy_mwh, is_disch
 from cellpulse.operators.sequence import ORDER_COLUMNS, epoch_seconds, with_previous, with_run_sums
 
 SAMPLE_KEY = ["oem", "source_file", "line_no"]
+ROWS_PER_TASK = 250_000  # samples that one task integrates, about
 
 
 def classify_state(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
@@ -75,19 +76,24 @@ def time_delta_hours(tel: DataFrame) -> DataFrame:
                       _dt_hours(F.col("prev_ts"), F.col("ts")).alias("dt_h"))
 
 
-def integrate_energy(tel: DataFrame, threshold_ma: float = THRESHOLD_MA) -> DataFrame:
+def integrate_energy(tel: DataFrame, threshold_ma: float = THRESHOLD_MA, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Running time integral of instantaneous power within runs of constant cycle and state.
 
     A run starts at a cell's first sample and wherever ``cycle_id`` or the
     state differs from the preceding sample. Each interval's energy
     ``1000 * calc_power_w * dt_h`` belongs to the sample that ends it.
+
+    A task sorts its samples several times and keeps each order in memory, so
+    their number grows with that of the samples.
     """
     base = _cells(tel).select(
         *ORDER_COLUMNS,
         state_of(F.col("current_ma"), threshold_ma).alias("state"),
         calc_power_w(F.col("voltage_mv"), F.col("current_ma")).alias("calc_power_w"),
     )
-    seq = with_previous(base, ["ts", "cycle_id", "state"])
+    tasks = -(-tel.count() // rows_per_task)
+    enough = tasks <= int(tel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seq = with_previous(base, ["ts", "cycle_id", "state"], partitions=None if enough else tasks)
     start = (~F.col("_has_prev")
              | ~F.col("cycle_id").eqNullSafe(F.col("prev_cycle_id"))
              | ~F.col("state").eqNullSafe(F.col("prev_state")))

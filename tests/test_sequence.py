@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators.resistance import resistance_since_charge
 from cellpulse.operators.sequence import ORDER_COLUMNS, with_previous, with_run_sums
+from cellpulse.operators.telemetry import integrate_energy
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -111,3 +112,10 @@ def test_charges_are_read_once(spark, tel, workdir):
     tel.filter("current_ma < -50").withColumn("dcir_ohm", F.lit(0.1)).write.parquet(f"{workdir}/edges")
     last = resistance_since_charge(spark.read.parquet(f"{workdir}/samples"), spark.read.parquet(f"{workdir}/edges"))
     assert _final_plan(last).count("FileScan parquet") == 2
+
+
+def test_tasks_of_integration_follow_the_samples(tel):
+    few, many = integrate_energy(tel), integrate_energy(tel, rows_per_task=4)
+    cols = ["oem", "cell_id", "source_file", "line_no", "run_no", "calc_energy_mwh"]
+    assert _key(few, cols) == _key(many, cols)
+    assert f", {-(-tel.count() // 4)})" in _final_plan(many)
