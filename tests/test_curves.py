@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cellpulse.config import FEATURE_COLUMNS
 from cellpulse.operators.curves import charge_curve_peaks, match_charge_curves
@@ -59,6 +60,19 @@ def test_finds_nearly_all_of_the_nearest(spark, per_landmark, part_rows, least):
     assert hits >= least * wanted
 
 
+def test_tested_cycles_are_worked_out_once(spark):
+    rng, seen = np.random.default_rng(5), spark.sparkContext.accumulator(0)
+    cycles = _cycles(rng, 300, "OEM1").assign(discharge_capacity=1.0, peak_power=1.0, soh=0.9, sop=0.5)[TRAINING]
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    counted = spark.createDataFrame(cycles).withColumn("soh", F.udf(count, "double").asNondeterministic()("soh"))
+    assert match_charge_curves(counted, spark.createDataFrame(cycles)).count() == 5 * 300
+    assert seen.value == 300
+
+
 def test_knee_of_a_known_fade(spark):
     soh = {1: [1.0, 0.99, 0.98, 0.97, 0.93, 0.88, 0.83, 0.1], 2: [0.9, 0.8, 0.7, 0.6], 3: [0.9, 0.8, 0.7, 0.69, 0.68, 0.67, 0.6]}
     rows = [("OEM1", cell, k + 1, y) for cell, ys in soh.items() for k, y in enumerate(ys)] + [("OEM1", 4, 1, None)]
