@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -85,11 +86,17 @@ def test_keyed_table_has_one_file_per_part(spark, workdir):
     assert sorted(r[0] for r in SJ.read_versioned(spark, f"{workdir}/table").collect()) == list(range(1000))
 
 
-def test_delivered_rows_are_parsed_once(spark, samples, workdir):
-    upsert_cell_metrics(spark, samples, "all", f"{workdir}/store")
+def test_delivered_rows_are_parsed_once(spark, workdir):
+    # Made-up samples; the current of the second is no number.
+    rows = [("OEM1", "f.csv", n, 1, 1, 1, 1, n, "01-02-2024 10:00:00", 1.0, "3600", current, 5.0, 6.0, "7")
+            for n, current in ((2, "-1000"), (3, "--"))]
+    batch = spark.createDataFrame(
+        rows, "oem string, source_file string, line_no long, dataset_id long, cell_id long, cycle_id long, step_id long, record_id long, "
+              "ts_text string, test_time_min double, voltage_mv string, current_ma string, capacity_mah double, energy_mwh double, power_w string")
+    upsert_cell_metrics(spark, batch, "all", f"{workdir}/store")
     stored = spark.read.parquet(f"{workdir}/store/delivered/batch={batch_key('all')}")
-    want = parse_telemetry(samples)
-    assert _rows(stored, want.columns) == _rows(want, want.columns)
+    assert sorted(stored.select("line_no", "ts", "voltage_mv", "current_ma").collect()) == [
+        (2, dt.datetime(2024, 2, 1, 10), 3600.0, -1000.0), (3, dt.datetime(2024, 2, 1, 10), 3600.0, None)]
 
 
 def test_stream_cell_metrics_with_late_rows(spark, samples, workdir):
