@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cellpulse.sources.raw_logs import (
-    drop_dummy_headers, merge_raw_logs, reconcile_row_counts, repair_tab_shift, require_balanced,
+    _explode_archives, drop_dummy_headers, merge_raw_logs, reconcile_row_counts, repair_tab_shift, require_balanced,
 )
 
 HEADER = "\t".join(str(i) for i in range(12))
@@ -56,3 +57,16 @@ def test_merge_from_zips(spark, workdir):
     assert got == [("OEM1", "a.zip", "a/x.txt", 1, "l1"), ("OEM1", "a.zip", "a/x.txt", 2, "l2"),
                    ("OEM1", "a.zip", "a/x.txt", 3, ""), ("OEM1", "a.zip", "a/x.txt", 4, "l4"),
                    ("OEM1", "a.zip", "a/y.txt", 1, "only")]
+
+
+def test_mounted_archives_are_not_loaded_whole(spark, workdir):
+    os.makedirs(f"{workdir}/OEM1 raw")
+    path = f"{workdir}/OEM1 raw/a 1%20.zip"
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("a/x.txt", "l1\nl2\n")
+    lines = merge_raw_logs(spark, {"OEM1": f"{workdir}/OEM1 raw"})
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["l1", "l2"]
+    assert "content:binary" not in lines._jdf.queryExecution().executedPlan().toString()
+    with open(path, "rb") as f:  # as it comes from a store that is not mounted
+        loaded = pd.DataFrame({"oem": ["OEM1"], "path": ["s3a://logs/a.zip"], "content": [f.read()]})
+    assert [line for part in _explode_archives([loaded]) for line in part["line"]] == ["l1", "l2"]
