@@ -7,8 +7,10 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cellpulse.plans import jobs
 from cellpulse.sources.raw_logs import (
     _explode_archives, drop_dummy_headers, merge_raw_logs, reconcile_row_counts, repair_tab_shift, require_balanced,
 )
@@ -70,3 +72,17 @@ def test_mounted_archives_are_not_loaded_whole(spark, workdir):
     with open(path, "rb") as f:  # as it comes from a store that is not mounted
         loaded = pd.DataFrame({"oem": ["OEM1"], "path": ["s3a://logs/a.zip"], "content": [f.read()]})
     assert [line for part in _explode_archives([loaded]) for line in part["line"]] == ["l1", "l2"]
+
+
+def test_cleaned_lines_are_written_without_sorting_them(spark, workdir, monkeypatch):
+    for oem in ("OEM1", "OEM2"):
+        os.makedirs(f"{workdir}/{oem}_raw")
+        with zipfile.ZipFile(f"{workdir}/{oem}_raw/a.zip", "w") as zf:
+            zf.writestr("a/x.txt", "\n".join(LINES))
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.csv, []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **b: (seen.append(int(spark.conf.get(setting))), write(*a, **b)))
+    before = spark.conf.get(setting)
+    got = jobs.clean_raw_logs(spark, {oem: f"{workdir}/{oem}_raw" for oem in ("OEM1", "OEM2")}, f"{workdir}/out")
+    assert sorted((r.oem, r.line_no) for r in got.collect()) == [(oem, n) for oem in ("OEM1", "OEM2") for n in (2, 3, 4)]
+    assert len(seen) == 1 and seen[0] > 1
+    assert spark.conf.get(setting) == before
