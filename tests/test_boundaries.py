@@ -111,3 +111,10 @@ def test_box_stats_example(spark):
     assert (r.q1, r.median, r.q3, r.whisker_lo, r.whisker_hi, r.n_outliers) == (2, 3, 4, 1, 4, 1)
     out = box_outliers(cells).collect()
     assert [(o.cell_id, o.value) for o in out] == [(4, 100.0)]
+
+
+def test_filter_on_a_number_parses_it_at_most_twice(spark):
+    # Made-up currents; two of them overflow.
+    df = spark.createDataFrame([(t,) for t in ("-60.5", "1e999", "-1e999", "NaN", "--", None, "-70")], "t string")
+    assert str(parse_number_text("t")).lower().count("rlike") <= 2
+    assert sorted(r[0] for r in df.filter(parse_number_text("t") < -50).collect()) == ["-60.5", "-70"]
